@@ -91,7 +91,7 @@ def plain_decimal(text: Column | str) -> Column:
     """Trimmed text as a double when it is a plain decimal number
     (optional sign, digits, optional fraction), else NULL."""
     t = F.trim(col_(text))
-    return F.when(t.rlike(r"^[+-]?\d+(\.\d+)?$"), F.try_cast(t, "double"))
+    return F.when(t.rlike(r"^[+-]?\d+(\.\d+)?$"), t.try_cast("double"))
 
 
 # Measures are summed as DECIMAL(18, 6): the sum is exact, so a rounded mean
