@@ -420,7 +420,7 @@ def weather_day_gaps(spark: SparkSession, root: str) -> DataFrame:
 def sensor_day_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Days without a kept reading strictly between a device's first and last day."""
     s = _dwd(spark, root, "sensor_raw")
-    seen = s.select("device_id", "stat_date").distinct()
+    seen = s.select("device_id", "stat_date").where(F.col("device_id").isNotNull()).distinct()
     span = seen.groupBy("device_id").agg(F.min("stat_date").alias("d0"), F.max("stat_date").alias("d1"))
     inner = span.filter(F.datediff("d1", "d0") >= 2).select(
         "device_id", F.explode(F.sequence(F.date_add("d0", 1), F.date_sub("d1", 1))).alias("stat_date"))
@@ -449,3 +449,12 @@ def farm_risk_snapshot_merge(spark: SparkSession, root: str) -> DataFrame:
                | ~F.col("risk_level").eqNullSafe(F.col("new_level")))
     return j.filter(changed).select("farm_id", F.col("current_risk_score").alias("old_score"),
                                     "new_score", F.col("risk_level").alias("old_level"), "new_level")
+
+
+def approx_active_devices(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct devices and farms per town and month (HyperLogLog++,
+    mergeable partial sketches, relative standard error ``rsd``)."""
+    s = _dwd(spark, root, "sensor_raw")
+    return (s.groupBy("town_code", "dt")
+            .agg(F.approx_count_distinct("device_id", rsd).alias("devices"),
+                 F.approx_count_distinct("farm_id", rsd).alias("farms")))
