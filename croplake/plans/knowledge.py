@@ -30,13 +30,21 @@ def normalized(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), WHITE_RUN, " ")
 
 
-def terms(text: Column) -> Column:
-    """Tokens and adjacent token pairs of the normalized text."""
-    tokens = F.regexp_extract_all(normalized(text), F.lit(TOKEN), F.lit(0))
-    n = F.size(tokens)
-    pairs = F.when(n >= 2, F.transform(F.sequence(F.lit(1), n - 1),
-                                       lambda i: F.concat(tokens[i - 1], F.lit(" "), tokens[i])))
-    return F.concat(tokens, F.coalesce(pairs, F.array().cast("array<string>")))
+def tokens(text: Column) -> Column:
+    """Tokens of the normalized text."""
+    return F.regexp_extract_all(normalized(text), F.lit(TOKEN), F.lit(0))
+
+
+def with_pairs(toks: Column) -> Column:
+    """Tokens followed by each adjacent token pair joined by one space.
+
+    ``toks`` must be a column reference (not an expression): it is read
+    several times, and expressions inside lambdas are not shared.
+    """
+    n = F.size(toks)
+    pairs = F.when(n >= 2, F.transform(F.arrays_zip(F.slice(toks, 1, n - 1), F.slice(toks, 2, n - 1)),
+                                       lambda z: F.concat_ws(" ", z["0"], z["1"])))
+    return F.concat(toks, F.coalesce(pairs, F.array().cast("array<string>")))
 
 
 def doc_title(content: Column, stored_title: Column, source: Column) -> Column:
@@ -64,7 +72,9 @@ def knowledge_docs_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def term_counts(df: DataFrame, key: str, text: str) -> DataFrame:
-    return (df.select(key, F.explode(terms(F.coalesce(F.col(text), F.lit("")))).alias("term"))
+    """(key, term, tf) for the words and word pairs of a text column."""
+    toks = df.select(key, tokens(F.coalesce(F.col(text), F.lit(""))).alias("_tok"))
+    return (toks.select(key, F.explode(with_pairs(F.col("_tok"))).alias("term"))
             .groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
@@ -94,10 +104,17 @@ def knowledge_tfidf_index(spark: SparkSession, root: str) -> DataFrame:
     return index
 
 
-def excerpt(content: Column, question: Column, length: int = 150) -> Column:
+def excerpt_text(content: Column) -> Column:
+    """Document text as excerpts are cut from it: '#' removed, white-space runs as one space."""
+    return F.regexp_replace(F.regexp_replace(content, "#", ""), WHITE_RUN, " ")
+
+
+def excerpt(cleaned: Column, question: Column, length: int = 150) -> Column:
     """150 characters of the cleaned document from 30 before the first question
-    piece found in it (exact case), else from the start."""
-    cleaned = F.regexp_replace(F.regexp_replace(content, "#", ""), WHITE_RUN, " ")
+    piece found in it (exact case), else from the start.
+
+    ``cleaned`` must be a column reference holding ``excerpt_text(content)``.
+    """
     pieces = F.filter(F.split(F.coalesce(question, F.lit("")), r"[^\p{L}\p{N}_]+"), lambda p: p != "")
     found = F.filter(F.transform(pieces, lambda p: F.instr(cleaned, p)), lambda pos: pos > 0)
     start0 = F.coalesce(F.greatest(F.get(found, 0) - 1 - 30, F.lit(0)), F.lit(0))
@@ -118,12 +135,12 @@ def search(docs: DataFrame, questions: DataFrame, top_k: int = 3) -> DataFrame:
     cand = (matched.unionByName(filler).groupBy("question_id", "id").agg(F.max("score").alias("score"))
             .join(docs.select("id", "source"), "id"))
     top = last_n_per_key(cand, "question_id", [F.desc("score"), F.asc("source")], top_k, "rank")
-    loaded = docs.select("id", "content",
+    loaded = docs.select("id", excerpt_text(F.col("content")).alias("_clean"),
                          doc_title(F.col("content"), F.col("title"), F.col("source")).alias("title"))
     return (top.join(loaded, "id").join(questions.select("question_id", "text"), "question_id")
             .select("question_id", F.col("rank").cast("int"), "source", "title",
                     F.round("score", 4).alias("score"),
-                    excerpt(F.col("content"), F.col("text")).alias("excerpt")))
+                    excerpt(F.col("_clean"), F.col("text")).alias("excerpt")))
 
 
 def knowledge_search_topk(spark: SparkSession, root: str) -> DataFrame:

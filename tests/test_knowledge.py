@@ -101,7 +101,8 @@ def test_excerpt_rule_on_made_up_rows(spark):
     rows = [(1, "# 标题\n\n" + "甲" * 60 + "稻瘟病发生规律" + "乙" * 200, "稻瘟病 怎么办"),
             (2, "## 无关\n内容 only", None)]
     df = spark.createDataFrame(rows, "id long, content string, q string")
-    out = dict(df.select("id", knowledge.excerpt(df["content"], df["q"]).alias("e")).collect())
+    df = df.withColumn("clean", knowledge.excerpt_text(df["content"]))
+    out = dict(df.select("id", knowledge.excerpt(df["clean"], df["q"]).alias("e")).collect())
     cleaned = re.sub(r"\s+", " ", rows[0][1].replace("#", ""))
     p = cleaned.find("稻瘟病")
     assert out[1] == cleaned[max(0, p - 30): max(0, p - 30) + 150].strip()
