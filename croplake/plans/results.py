@@ -14,6 +14,7 @@ from croplake.functions.columns import EXACT, exact_mean, exact_sum
 from croplake.functions.scores import lake_level
 from croplake.plans.cleaning import CLEANERS
 from croplake.plans.farm_daily import dws_farm_daily
+from croplake.session import materialize
 from croplake.sources.tables import Tables
 
 
@@ -134,17 +135,17 @@ def _dwd_yield(spark: SparkSession, root: str) -> DataFrame:
 
 def ads_town_risk_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Towns ranked by mean farm risk on the latest day."""
-    return town_risk_ranking(dws_farm_daily(spark, root))
+    return town_risk_ranking(materialize(dws_farm_daily(spark, root)))
 
 
 def ads_crop_risk_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Farms per crop and risk level on the latest day."""
-    return crop_risk_distribution(dws_farm_daily(spark, root))
+    return crop_risk_distribution(materialize(dws_farm_daily(spark, root)))
 
 
 def ads_risk_trend_30d(spark: SparkSession, root: str) -> DataFrame:
     """County risk trend over the last 30 days."""
-    return risk_trend_30d(dws_farm_daily(spark, root))
+    return risk_trend_30d(materialize(dws_farm_daily(spark, root)))
 
 
 def ads_yield_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -154,17 +155,17 @@ def ads_yield_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def ads_inspection_priority(spark: SparkSession, root: str) -> DataFrame:
     """The 30 riskiest farms of the latest day."""
-    return inspection_priority(dws_farm_daily(spark, root))
+    return inspection_priority(materialize(dws_farm_daily(spark, root)))
 
 
 def ads_material_dispatch(spark: SparkSession, root: str) -> DataFrame:
     """Drone sorties, staff and pesticide per town on the latest day."""
-    return material_dispatch(dws_farm_daily(spark, root))
+    return material_dispatch(materialize(dws_farm_daily(spark, root)))
 
 
 def threshold_calibration(spark: SparkSession, root: str) -> DataFrame:
     """Score percentiles as level thresholds and the flood-season shares."""
-    return calibration(dws_farm_daily(spark, root))
+    return calibration(materialize(dws_farm_daily(spark, root)))
 
 
 def approx_score_percentiles(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock semantics for zone-less local
 # times, ANSI arithmetic, adaptive execution (partition coalescing, runtime
@@ -62,3 +62,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run below the shared folder."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one derived table feeds several parts of a plan (for example
+    a scalar subquery and the main query): it is then read back instead of
+    being derived again from the raw tables, and a lost executor recomputes
+    from the checkpoint rather than from the start.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
