@@ -74,3 +74,36 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+TARGET_SHUFFLE_BYTES = 256 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under the given paths (file-system metadata only)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            total += fs.getContentSummary(path).getLength()
+    return total
+
+
+def size_shuffles(spark: SparkSession, paths: list[str], expansion: float = 4.0) -> int:
+    """Start adaptive execution with enough shuffle partitions for the input.
+
+    Adaptive execution merges small shuffle partitions but never splits large
+    ones (outside skewed joins), so the initial count must fit the largest
+    shuffle: about input bytes x ``expansion`` (Parquet decompressed into rows)
+    / 256 MB. The setting only ever grows; small inputs keep the session value.
+    """
+    wanted = int(input_bytes(spark, paths) * expansion // TARGET_SHUFFLE_BYTES) + 1
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    current = spark.conf.get(key, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    n = max(int(current), wanted)
+    spark.conf.set(key, str(n))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(TARGET_SHUFFLE_BYTES // 2))
+    return n
