@@ -2,9 +2,10 @@
 
 The survivor of a key is the first row when the rows sharing it are ordered by
 the given columns ascending, NULLs first. It is found with
-``groupBy(key).agg(min(struct(...)))``: a partial (map-side) aggregate runs
-before the shuffle, so a key repeated millions of times ships one candidate per
-map task instead of all its rows, and no group is ever collected in one task.
+``groupBy(key).agg(min(struct(...)))`` over the rows of repeated keys only: a
+partial (map-side) aggregate runs before the shuffle, so a key repeated
+millions of times ships one candidate per map task instead of all its rows,
+and no group is ever collected in one task.
 Row identity columns at the end of the struct break ties between identical
 copies, so exactly one physical row survives. The same aggregate counts the
 copies per key, which gives the data-quality counts without another scan.
@@ -27,13 +28,25 @@ def first_per_key(df: DataFrame, key: str, order_cols: Sequence[str],
 
     Output columns: ``order_cols`` (which must contain ``key``), ``id_cols`` and,
     when ``copies_col`` is given, the number of input rows sharing the key.
+
+    Keys are counted first (a hash aggregate that reads only the key column).
+    A key seen once is its own survivor, so its row is never shuffled; only
+    rows of repeated keys go through the ``min(struct)`` aggregate. The
+    repeated-key set is joined with null-safe equality; adaptive execution
+    broadcasts it when its measured size is small and shuffles otherwise.
     """
     cols = list(order_cols) + [c for c in id_cols if c not in order_cols]
-    aggs = [F.min(F.struct(*cols)).alias(SURVIVOR)]
-    if copies_col:
-        aggs.append(F.count(F.lit(1)).alias(copies_col))
-    out = df.groupBy(key).agg(*aggs)
-    return out.select(f"{SURVIVOR}.*", *([copies_col] if copies_col else []))
+    copies = copies_col or COPIES
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(copies))
+    repeated = counts.filter(F.col(copies) > 1).select(F.col(key).alias("_rk"), copies)
+    match = F.col(key).eqNullSafe(F.col("_rk"))
+    single = df.join(repeated, match, "left_anti").select(*cols, F.lit(1).cast("bigint").alias(copies))
+    multi = (df.join(repeated.select("_rk"), match, "left_semi")
+             .groupBy(key)
+             .agg(F.min(F.struct(*cols)).alias(SURVIVOR), F.count(F.lit(1)).alias(copies))
+             .select(f"{SURVIVOR}.*", copies))
+    out = single.unionByName(multi)
+    return out if copies_col else out.drop(copies)
 
 
 def non_survivors(df: DataFrame, survivors: DataFrame, key: str,

@@ -64,16 +64,18 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet below the shared folder and read it back.
 
     Used where one derived table feeds several parts of a plan (for example
-    a scalar subquery and the main query): it is then read back instead of
-    being derived again from the raw tables, and a lost executor recomputes
-    from the checkpoint rather than from the start.
+    a scalar subquery and the main query): it is computed by one job and then
+    read, columnar and with statistics, instead of being derived again from the
+    raw tables; a lost executor recomputes from this table, not from the start.
+    (A reliable RDD checkpoint would run the plan a second time to write it.)
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, f"materialized-{label}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 TARGET_SHUFFLE_BYTES = 256 * 1024 * 1024
