@@ -287,3 +287,46 @@ SELECT y.record_id, y.year, f.current_risk_score AS risk_score,
        CASE WHEN w.id IS NULL THEN 74.0 ELSE w.humidity END AS humidity,
        f.area_mu, f.crop AS crop_type, f.town, y.actual_yield_kg_per_mu AS yield_kg_per_mu
 FROM dwd_yield y JOIN farms f USING (farm_id) LEFT JOIN latest_weather w ON w.town = f.town"""
+
+# Upload lines: text trimmed of ASCII and Unicode edge spaces, plain decimals only.
+_TRIM = "regexp_replace({c}, '^[\\s\\x{{00A0}}\\x{{3000}}]+|[\\s\\x{{00A0}}\\x{{3000}}]+$', '', 'g')"
+_PLAIN = "regexp_full_match({c}, '[+-]?[0-9]+(\\.[0-9]+)?')"
+IMPORT_LINES = f"""lines AS (
+  SELECT file_name, uploaded_at, line_no, {_TRIM.format(c='name')} AS name, {_TRIM.format(c='town')} AS town,
+         {_TRIM.format(c='crop')} AS crop, {_TRIM.format(c='area_mu')} AS area_mu, {_TRIM.format(c='lat')} AS lat,
+         {_TRIM.format(c='lng')} AS lng, {_TRIM.format(c='owner')} AS owner
+  FROM farm_import),
+checked AS (
+  SELECT *, CASE WHEN crop NOT IN (SELECT crop FROM farms WHERE crop IS NOT NULL) OR crop IS NULL THEN 'unknown_crop'
+                 WHEN NOT coalesce({_PLAIN.format(c='area_mu')}, false) THEN 'bad_area_mu'
+                 WHEN NOT coalesce({_PLAIN.format(c='lat')}, false) THEN 'bad_lat'
+                 WHEN NOT coalesce({_PLAIN.format(c='lng')}, false) THEN 'bad_lng' END AS reason
+  FROM lines)"""
+
+FARM_IMPORT_REJECTS_SQL = f"""WITH {IMPORT_LINES}
+SELECT file_name, line_no, reason FROM checked WHERE reason IS NOT NULL"""
+
+FARM_IMPORT_UPSERT_SQL = f"""WITH {IMPORT_LINES},
+last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY name ORDER BY uploaded_at DESC, file_name DESC,
+                                                line_no DESC) AS rn
+                 FROM checked WHERE reason IS NULL) WHERE rn = 1),
+existing AS (SELECT name, min(farm_id) AS fid FROM farms GROUP BY name),
+j AS (SELECT l.*, e.fid FROM last l LEFT JOIN existing e ON l.name = e.name)
+SELECT name, CASE WHEN fid IS NOT NULL THEN 'updated' ELSE 'inserted' END AS outcome,
+       CASE WHEN fid IS NOT NULL THEN fid
+            ELSE coalesce((SELECT max(farm_id) FROM farms), 0)
+                 + row_number() OVER (PARTITION BY fid IS NULL ORDER BY name) END AS farm_id,
+       town, crop, CAST(area_mu AS DOUBLE) AS area_mu, CAST(lat AS DOUBLE) AS lat, CAST(lng AS DOUBLE) AS lng,
+       CASE WHEN coalesce(owner, '') = '' THEN '导入数据' ELSE owner END AS owner,
+       file_name AS source_file, line_no AS source_line
+FROM j"""
+
+UPLOAD_FILE_NAMES_SQL = """
+WITH f AS (SELECT file_name, count(*) AS lines FROM farm_import GROUP BY file_name),
+s AS (SELECT file_name, lines,
+             left(regexp_replace(string_split(file_name, '/')[-1], '[^\\p{L}\\p{N}_.\\-\\x{4E00}-\\x{9FFF}]', '_', 'g'),
+                  120) AS cut FROM f)
+SELECT file_name, CASE WHEN coalesce(cut, '') = '' THEN 'upload.csv' ELSE cut END AS safe_name,
+       lower(CASE WHEN coalesce(cut, '') = '' THEN 'upload.csv' ELSE cut END) LIKE '%.csv' AS is_csv, lines
+FROM s"""
