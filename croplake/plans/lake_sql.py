@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the lake chain, over views named as the
+"""Check SQL (DuckDB dialect) for the lake chain, over views named as the
 raw tables. Tests run it against the same Parquet files and compare results
 with the Spark jobs. Each constant is one complete query named after what it
 computes; shared CTEs are composed from the pieces below.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries over the online tables and the
+"""Check SQL (DuckDB dialect) for queries over the online tables and the
 cleaned tables; views are named as the tables. Tests compare the Spark jobs
 with these. Means that are rounded are taken over DECIMAL values, as the jobs
 do, so ties round the same way in both engines.

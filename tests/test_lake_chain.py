@@ -1,4 +1,4 @@
-"""The lake chain against its reference SQL on the sf0.01 tables."""
+"""The lake chain against its DuckDB check SQL on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -35,11 +35,11 @@ STD_TOL = {"std_soil_moisture": 1.01e-4}
 
 
 @pytest.mark.parametrize("fn,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf, fn, sql, ordered):
+def test_matches_duckdb_sql(spark, sf, fn, sql, ordered):
     assert_same(fn(spark, sf), duck(sf, sql), tol=1e-6, ordered=ordered, col_tol=STD_TOL)
 
 
 @pytest.mark.parametrize("fn,sql,ordered", CASES[:10], ids=[c[0].__name__ for c in CASES[:10]])
-def test_matches_reference_sql_on_odd_rows(spark, data_dir, fn, sql, ordered):
+def test_matches_duckdb_sql_on_odd_rows(spark, data_dir, fn, sql, ordered):
     odd = f"{data_dir}/odd"
     assert_same(fn(spark, odd), duck(odd, sql), tol=1e-6, ordered=ordered, col_tol=STD_TOL)
