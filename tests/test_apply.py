@@ -65,3 +65,16 @@ def test_dispatch_appends_then_finds_its_tasks(spark, data_dir, tmp_path):
     assert appended.count() == first["queue"]
     assert appended.select("id").distinct().count() == first["queue"]
     assert {r[0] for r in appended.select("status").distinct().collect()} == {"待处理"}
+
+
+def test_model_training_saves_and_logs(spark, data_dir, tmp_path):
+    from pyspark.ml import PipelineModel
+    out = str(tmp_path)
+    results = apply.run_model_training(spark, f"{data_dir}/sf0.01", out, "2025-10-01 08:00:00")
+    assert {r["model"] for r in results.collect()} == {"risk", "yield"}
+    log = spark.read.parquet(f"{out}/model_metrics")
+    assert log.count() == 8 and {r[0] for r in log.select("metric").distinct().collect()} == \
+        {"mae", "rmse", "r2", "test_rows"}
+    model = PipelineModel.load(f"{out}/risk_model")
+    frame = spark.read.parquet(f"{out}/risk_feature_importance")
+    assert frame.count() == 5 and model.stages
