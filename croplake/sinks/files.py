@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_parquet(df: DataFrame, path: str, partition_by: str | list[str] | None = None) -> None:
     """Overwrite a Parquet table. With ``partition_by`` the session's dynamic
     partition overwrite replaces only the partitions present in ``df``."""
     w = df.write.mode("overwrite").option("compression", "snappy")
     if partition_by:
-        w = w.partitionBy(partition_by)
+        w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     w.parquet(path)
 
 
