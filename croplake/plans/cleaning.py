@@ -219,29 +219,30 @@ def quarantine_of(raw: DataFrame, tagged: DataFrame, table: str) -> DataFrame:
 
 # ------------------------------------------------------ query functions
 
-def _clean(spark: SparkSession, root: str, table: str) -> DataFrame:
+def cleaned_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The cleaned version of a raw table (``table`` is the raw table name)."""
     c = CLEANERS[table]
     return c.finish(c.tag(Tables(spark, root).raw(table)))
 
 
 def dwd_sensor_clean(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned soil-sensor readings (one row per kept record)."""
-    return _clean(spark, root, "sensor_raw")
+    return cleaned_table(spark, root, "sensor_raw")
 
 
 def dwd_weather_clean(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned hourly town weather with gaps filled from the town mean."""
-    return _clean(spark, root, "weather_raw")
+    return cleaned_table(spark, root, "weather_raw")
 
 
 def dwd_scout_clean(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned pest and disease scouting visits."""
-    return _clean(spark, root, "scout_raw")
+    return cleaned_table(spark, root, "scout_raw")
 
 
 def dwd_yield_clean(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned harvest test-plot records."""
-    return _clean(spark, root, "yield_plot_raw")
+    return cleaned_table(spark, root, "yield_plot_raw")
 
 
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:

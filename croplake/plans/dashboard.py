@@ -13,14 +13,10 @@ from pyspark.sql import functions as F
 from croplake import params
 from croplake.functions.columns import exact_mean, exact_sum, severity_from_incidence
 from croplake.operators.latest import last_n_per_key, latest_per_key
-from croplake.plans.cleaning import CLEANERS
+from croplake.plans.cleaning import cleaned_table
 from croplake.sources.tables import Tables
 
 
-def _dwd(spark: SparkSession, root: str, table: str) -> DataFrame:
-    c = CLEANERS[table]
-    return c.finish(c.tag(Tables(spark, root).raw(table)))
-
 
 def latest_town_weather(town_weather: DataFrame) -> DataFrame:
     """Per exact town text: the row with the greatest record_date, ties to the greatest id."""
@@ -101,7 +97,7 @@ def yearly(dwd_yield: DataFrame) -> DataFrame:
 
 def yearly_yield(spark: SparkSession, root: str) -> DataFrame:
     """Mean yield per mu and mean loss rate per year."""
-    return yearly(_dwd(spark, root, "yield_plot_raw"))
+    return yearly(cleaned_table(spark, root, "yield_plot_raw"))
 
 
 def risk_trend(predictions: DataFrame, days_back: int | None) -> DataFrame:
@@ -135,10 +131,10 @@ def dashboard_kpi(spark: SparkSession, root: str) -> DataFrame:
         .cast("double").alias("total_area_mu"),
         F.count(F.lit(1)).alias("farm_count"),
         F.count_if(F.col("risk_level") == params.HIGH).alias("high_risk_farms"))
-    scout = _dwd(spark, root, "scout_raw")
+    scout = cleaned_table(spark, root, "scout_raw")
     newest = scout.agg(F.max("stat_date")).scalar()
     visits = scout.agg(F.count_if(F.col("stat_date") == newest)).scalar()
-    loss = _dwd(spark, root, "yield_plot_raw").agg(
+    loss = cleaned_table(spark, root, "yield_plot_raw").agg(
         F.coalesce(exact_mean(F.col("loss_rate") * 100, 2), F.lit(0.0))).scalar()
     alerts = t.alerts
     done = alerts.agg(F.count_if(F.col("status") == params.STATUS_DONE)).scalar()
@@ -196,7 +192,7 @@ def report_counts(farms: DataFrame, dwd_scout: DataFrame) -> DataFrame:
 
 def history_count(spark: SparkSession, root: str) -> DataFrame:
     """Scouting reports per farm, zero for unscouted farms."""
-    return report_counts(Tables(spark, root).farms, _dwd(spark, root, "scout_raw"))
+    return report_counts(Tables(spark, root).farms, cleaned_table(spark, root, "scout_raw"))
 
 
 # ---------------------------------------------------------- farm lists
@@ -325,8 +321,8 @@ def report_facts(farms: DataFrame, predictions: DataFrame, dwd_yield: DataFrame,
 def town_report_facts(spark: SparkSession, root: str) -> DataFrame:
     """Daily report facts for the county and each town."""
     t = Tables(spark, root)
-    return report_facts(t.farms, t.risk_predictions, _dwd(spark, root, "yield_plot_raw"),
-                        _dwd(spark, root, "scout_raw"))
+    return report_facts(t.farms, t.risk_predictions, cleaned_table(spark, root, "yield_plot_raw"),
+                        cleaned_table(spark, root, "scout_raw"))
 
 
 # -------------------------------------------------------------- checks
@@ -390,12 +386,12 @@ def sensor_anomaly_rule_of(dwd_sensor: DataFrame) -> DataFrame:
 
 def sensor_anomaly_rule(spark: SparkSession, root: str) -> DataFrame:
     """Waterlogged soil or abnormal pH readings with a fixed score and reason."""
-    return sensor_anomaly_rule_of(_dwd(spark, root, "sensor_raw"))
+    return sensor_anomaly_rule_of(cleaned_table(spark, root, "sensor_raw"))
 
 
 def scout_severity_audit(spark: SparkSession, root: str) -> DataFrame:
     """Scouting records whose severity disagrees with the measured incidence."""
-    s = _dwd(spark, root, "scout_raw")
+    s = cleaned_table(spark, root, "scout_raw")
     expected = severity_from_incidence("incidence_rate")
     trimmed = F.regexp_replace("severity", r"^\s+|\s+$", "")
     return (s.withColumn("expected_severity", expected)
@@ -406,7 +402,7 @@ def scout_severity_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_day_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Hours observed and missing per town and calendar day."""
-    w = _dwd(spark, root, "weather_raw")
+    w = cleaned_table(spark, root, "weather_raw")
     hours = w.groupBy("town_code", "stat_date").agg(
         F.count_distinct(F.hour("obs_time")).alias("obs_hours"))
     span = w.groupBy("town_code").agg(F.min("stat_date").alias("d0"), F.max("stat_date").alias("d1"))
@@ -419,7 +415,7 @@ def weather_day_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def sensor_day_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Days without a kept reading strictly between a device's first and last day."""
-    s = _dwd(spark, root, "sensor_raw")
+    s = cleaned_table(spark, root, "sensor_raw")
     seen = s.select("device_id", "stat_date").where(F.col("device_id").isNotNull()).distinct()
     span = seen.groupBy("device_id").agg(F.min("stat_date").alias("d0"), F.max("stat_date").alias("d1"))
     inner = span.filter(F.datediff("d1", "d0") >= 2).select(
@@ -454,7 +450,7 @@ def farm_risk_snapshot_merge(spark: SparkSession, root: str) -> DataFrame:
 def approx_active_devices(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct devices and farms per town and month (HyperLogLog++,
     mergeable partial sketches, relative standard error ``rsd``)."""
-    s = _dwd(spark, root, "sensor_raw")
+    s = cleaned_table(spark, root, "sensor_raw")
     return (s.groupBy("town_code", "dt")
             .agg(F.approx_count_distinct("device_id", rsd).alias("devices"),
                  F.approx_count_distinct("farm_id", rsd).alias("farms")))

@@ -10,6 +10,7 @@ from croplake import params
 from croplake.functions.scores import online_level
 from croplake.operators.latest import last_n_per_key
 from croplake.plans import dashboard
+from croplake.plans.cleaning import cleaned_table
 from croplake.sinks.files import write_csv_single, write_json_lines
 from croplake.sources.tables import Tables
 
@@ -45,7 +46,7 @@ def risk_aggregation_batch(spark: SparkSession, root: str, out_dir: str | None =
             "town_ranking": ranking,
             "pair_counts": dashboard.pair_counts_of(t.farms, t.inspection_tasks),
             "future_trend": dashboard.last_dates(t.risk_predictions),
-            "yield_prediction": dashboard.yearly(dashboard._dwd(spark, root, "yield_plot_raw")),
+            "yield_prediction": dashboard.yearly(cleaned_table(spark, root, "yield_plot_raw")),
             "dispatch": advice,
         }
         summary = spark.range(1).select(*[
@@ -108,8 +109,8 @@ def report_pages(facts: DataFrame, alerts_by_scope: DataFrame, report_date: Colu
 def report_markdown_html(spark: SparkSession, root: str, latest_alerts: int = 5) -> DataFrame:
     """Daily risk report per scope (county and every town) as Markdown and HTML."""
     t = Tables(spark, root)
-    facts = dashboard.report_facts(t.farms, t.risk_predictions, dashboard._dwd(spark, root, "yield_plot_raw"),
-                                   dashboard._dwd(spark, root, "scout_raw"))
+    facts = dashboard.report_facts(t.farms, t.risk_predictions, cleaned_table(spark, root, "yield_plot_raw"),
+                                   cleaned_table(spark, root, "scout_raw"))
     scoped = t.farms.select("farm_id", F.explode(F.array(F.lit("county"), F.col("town"))).alias("scope"))
     line = F.concat(F.lit("- ["), F.col("risk_level"), F.lit("] "), F.col("title"), F.lit("："),
                     F.col("trigger_reason"), F.lit("，负责人："), F.coalesce("owner", F.lit("None")),

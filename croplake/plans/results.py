@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from croplake import params
 from croplake.functions.columns import EXACT, exact_mean, exact_sum
 from croplake.functions.scores import lake_level
-from croplake.plans.cleaning import CLEANERS
+from croplake.plans.cleaning import cleaned_table
 from croplake.plans.farm_daily import dws_farm_daily
 from croplake.session import materialize
-from croplake.sources.tables import Tables
 
 
 def latest_day_rows(dws: DataFrame) -> DataFrame:
@@ -128,11 +127,6 @@ def approx_percentiles(dws: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 # ------------------------------------------------------ query functions
 
-def _dwd_yield(spark: SparkSession, root: str) -> DataFrame:
-    c = CLEANERS["yield_plot_raw"]
-    return c.finish(c.tag(Tables(spark, root).raw("yield_plot_raw")))
-
-
 def ads_town_risk_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Towns ranked by mean farm risk on the latest day."""
     return town_risk_ranking(materialize(dws_farm_daily(spark, root)))
@@ -150,7 +144,7 @@ def ads_risk_trend_30d(spark: SparkSession, root: str) -> DataFrame:
 
 def ads_yield_summary(spark: SparkSession, root: str) -> DataFrame:
     """Yield and loss per crop and year."""
-    return yield_summary(_dwd_yield(spark, root))
+    return yield_summary(cleaned_table(spark, root, "yield_plot_raw"))
 
 
 def ads_inspection_priority(spark: SparkSession, root: str) -> DataFrame:

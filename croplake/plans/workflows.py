@@ -75,7 +75,7 @@ def daily_dispatch(spark: SparkSession, root: str, max_tasks: int = 12,
     t = Tables(spark, root)
     q = dispatch_queue(t.farms, t.town_weather, t.inspection_tasks, max_tasks, run_date)
     if not dry_run:
-        raise ValueError("use dispatch_new_tasks() and write_tasks() to apply a dispatch")
+        raise ValueError("a dispatch that writes tasks runs through croplake.plans.apply.run_dispatch")
     return q.drop("humidity")
 
 
@@ -93,15 +93,6 @@ def dispatch_new_tasks(queue: DataFrame, run_ts: str) -> DataFrame:
                     F.to_timestamp(F.lit(run_ts)).alias("updated_at")))
 
 
-def dispatch_counts(queue: DataFrame, gate_size: DataFrame) -> DataFrame:
-    """gate / queue / new / existing counts of one dispatch run."""
-    return queue.agg(
-        F.count(F.lit(1)).alias("queue"),
-        F.count_if(F.col("task_action") == "new").alias("new_tasks"),
-        F.count_if(F.col("task_action") == "existing").alias("existing_tasks"),
-    ).select(gate_size.agg(F.count(F.lit(1))).scalar().alias("gate"), "*")
-
-
 def plan_materials(queue: DataFrame) -> DataFrame:
     """Pesticide boxes per crop among high-priority queue rows, plus a drainage order."""
     high = queue.filter(F.col("priority") == params.HIGH)

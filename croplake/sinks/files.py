@@ -31,11 +31,3 @@ def write_csv_single(df: DataFrame, path: str, bom: bool = False) -> None:
         first = df.columns[0]
         out = df.withColumnRenamed(first, "﻿" + first)
     out.coalesce(1).write.mode("overwrite").option("header", "true").option("encoding", "UTF-8").csv(path)
-
-
-def write_csv_partitioned(df: DataFrame, path: str, partition_by: list[str], gzip: bool = True) -> None:
-    """Headed CSV split into folders by the given columns (landing layout)."""
-    w = df.write.mode("overwrite").option("header", "true").partitionBy(*partition_by)
-    if gzip:
-        w = w.option("compression", "gzip")
-    w.csv(path)

@@ -78,8 +78,9 @@ def test_landing_round_trip_and_manifest(spark, data_dir, scratch):
 
 def test_approx_counts_are_close(spark, data_dir):
     root = f"{data_dir}/sf0.01"
-    from croplake.plans.dashboard import _dwd, approx_active_devices
-    exact = {(r[0], r[1]): (r[2], r[3]) for r in _dwd(spark, root, "sensor_raw").groupBy("town_code", "dt")
+    from croplake.plans.dashboard import approx_active_devices
+    from croplake.plans.cleaning import cleaned_table
+    exact = {(r[0], r[1]): (r[2], r[3]) for r in cleaned_table(spark, root, "sensor_raw").groupBy("town_code", "dt")
              .agg(F.count_distinct("device_id"), F.count_distinct("farm_id")).collect()}
     for r in approx_active_devices(spark, root).collect():
         d, f = exact[(r["town_code"], r["dt"])]

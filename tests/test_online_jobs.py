@@ -177,8 +177,8 @@ def test_anomaly_forest_laws(spark, data_dir):
     hi = scored.filter("NOT is_anomaly").agg(F.max("anomaly_score")).first()[0]
     assert hi <= lo
     # A made-up reading far outside the bulk scores above the median.
-    from croplake.plans.dashboard import _dwd
-    base = _dwd(spark, root, "sensor_raw")
+    from croplake.plans.cleaning import cleaned_table
+    base = cleaned_table(spark, root, "sensor_raw")
     odd = base.limit(1).withColumns({"record_id": F.lit("made-up-outlier"), "soil_moisture": F.lit(0.9),
                                      "soil_ph": F.lit(4.0)})
     s2 = models.anomaly_scores(base.unionByName(odd)).cache()
