@@ -330,3 +330,52 @@ s AS (SELECT file_name, lines,
 SELECT file_name, CASE WHEN coalesce(cut, '') = '' THEN 'upload.csv' ELSE cut END AS safe_name,
        lower(CASE WHEN coalesce(cut, '') = '' THEN 'upload.csv' ELSE cut END) LIKE '%.csv' AS is_csv, lines
 FROM s"""
+
+HEURISTIC_CTE = f"""{SCOUT_CTE}, {LATEST_WEATHER},
+reports AS (SELECT f.farm_id, count(s.record_id) AS k FROM farms f LEFT JOIN dwd_scout s ON f.farm_id = s.farm_id
+            GROUP BY f.farm_id),
+inputs AS (
+  SELECT f.farm_id, coalesce(w.temperature, 27.0) AS t, coalesce(w.humidity, 74.0) AS h,
+         coalesce(w.rainfall, 8.0) AS r, CAST(r2.k AS DOUBLE) AS k,
+         CASE f.crop WHEN '番茄' THEN 11.0 WHEN '小麦' THEN 8.0 WHEN '水稻' THEN 12.0 WHEN '玉米' THEN 7.0
+                     WHEN '黄瓜' THEN 10.0 ELSE 6.0 END AS c
+  FROM farms f LEFT JOIN latest_weather w ON f.town = w.town JOIN reports r2 ON f.farm_id = r2.farm_id),
+rule AS (
+  SELECT farm_id, round(least(greatest(18 + 0.28 * h + 0.72 * r + 2.2 * greatest(0, t - 30) + 0.18 * (45 + 1.2 * r)
+                                       + 4.5 * k + c, 0), 100)::DECIMAL(38,10), 2)::DOUBLE AS risk_score,
+         round(least(30, 0.28 * h)::DECIMAL(38,10), 2)::DOUBLE AS f1, round(least(26, 0.72 * r)::DECIMAL(38,10), 2)::DOUBLE AS f2,
+         round((4.5 * k)::DECIMAL(38,10), 2)::DOUBLE AS f3, c AS f4,
+         round((0.18 * (45 + 1.2 * r))::DECIMAL(38,10), 2)::DOUBLE AS f5
+  FROM inputs)"""
+
+HEURISTIC_RISK_SCORE_SQL = f"""WITH {HEURISTIC_CTE}
+SELECT farm_id, risk_score,
+       CASE WHEN risk_score >= 78 THEN '高' WHEN risk_score >= 55 THEN '中' ELSE '低' END AS risk_level,
+       list_transform(list_sort([{{'n': -f1, 'o': 0, 'factor': '空气湿度偏高', 'contribution': f1}},
+                                 {{'n': -f2, 'o': 1, 'factor': '降雨量诱发病害传播', 'contribution': f2}},
+                                 {{'n': -f3, 'o': 2, 'factor': '历史病虫害记录较多', 'contribution': f3}},
+                                 {{'n': -f4, 'o': 3, 'factor': '作物易感性', 'contribution': f4}},
+                                 {{'n': -f5, 'o': 4, 'factor': '土壤墒情偏高', 'contribution': f5}}]),
+                      lambda x: {{'factor': x.factor, 'contribution': x.contribution}}) AS factors,
+       'heuristic' AS model_version
+FROM rule"""
+
+MODEL_AGREEMENT_QUEUE_SQL = f"""WITH {HEURISTIC_CTE}, {LATEST_PREDICTION}
+SELECT farm_id, rule_score, model_score, round(abs(rule_score - model_score), 2) AS abs_diff,
+       CAST(rank AS INTEGER) AS rank
+FROM (SELECT r.farm_id, r.risk_score AS rule_score, p.risk_score AS model_score,
+             row_number() OVER (ORDER BY abs(r.risk_score - p.risk_score) DESC, r.farm_id) AS rank
+      FROM rule r JOIN latest_prediction p ON r.farm_id = p.farm_id)
+WHERE rank <= 20 ORDER BY rank"""
+
+KNOWLEDGE_DOCS_LOAD_SQL = """
+SELECT id, source,
+       coalesce(regexp_replace(regexp_replace(
+                    list_filter(string_split_regex(content, '\\r\\n|\\r|\\n'), lambda x: starts_with(x, '#'))[1],
+                    '^#+', ''), '^\\s+|\\s+$', '', 'g'),
+                CASE WHEN length(title) > 0 THEN title END,
+                regexp_replace(string_split(source, '/')[-1], '^(.+)\\.[^.]*$', '\\1')) AS title,
+       CAST(length(content) AS BIGINT) AS chars,
+       CASE WHEN min(id) OVER (PARTITION BY content) < id THEN min(id) OVER (PARTITION BY content) END
+           AS content_hash_dup_of
+FROM knowledge_docs"""

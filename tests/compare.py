@@ -42,6 +42,9 @@ def rows_of(df: pd.DataFrame) -> list[tuple]:
 
 def _key(row):
     def k(v):
+        v = _plain(v)
+        if isinstance(v, (list, dict)):
+            return str(v)
         if isinstance(v, float):
             return round(v, 6)
         if isinstance(v, datetime.datetime) and v.time() == datetime.time(0):
@@ -50,7 +53,27 @@ def _key(row):
     return tuple((v is None, k(v)) for v in row)
 
 
+def _plain(v):
+    """Arrays and structs as plain lists and dicts."""
+    if hasattr(v, "asDict"):
+        return {k: _plain(x) for k, x in v.asDict().items()}
+    if isinstance(v, dict):
+        return {k: _plain(x) for k, x in v.items()}
+    if hasattr(v, "tolist") and not isinstance(v, (float, int)):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return [_plain(x) for x in v]
+    return v
+
+
 def same_value(a, b, tol: float) -> bool:
+    a, b = _plain(a), _plain(b)
+    if isinstance(a, list) or isinstance(b, list):
+        return (isinstance(a, list) and isinstance(b, list) and len(a) == len(b)
+                and all(same_value(x, y, tol) for x, y in zip(a, b)))
+    if isinstance(a, dict) or isinstance(b, dict):
+        return (isinstance(a, dict) and isinstance(b, dict) and a.keys() == b.keys()
+                and all(same_value(a[k], b[k], tol) for k in a))
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, (float, int)) and isinstance(b, (float, int)) and not isinstance(a, bool):
