@@ -131,18 +131,19 @@ def dashboard_kpi(spark: SparkSession, root: str) -> DataFrame:
         .cast("double").alias("total_area_mu"),
         F.count(F.lit(1)).alias("farm_count"),
         F.count_if(F.col("risk_level") == params.HIGH).alias("high_risk_farms"))
-    scout = cleaned_table(spark, root, "scout_raw")
-    newest = scout.agg(F.max("stat_date")).scalar()
-    visits = scout.agg(F.count_if(F.col("stat_date") == newest)).scalar()
+    # Newest scouting day and its visits from one per-day aggregate.
+    per_day = cleaned_table(spark, root, "scout_raw").groupBy("stat_date").agg(F.count(F.lit(1)).alias("n"))
+    newest = per_day.agg(F.struct(F.max("stat_date").alias("d"), F.max_by("n", "stat_date").alias("n"))).scalar()
     loss = cleaned_table(spark, root, "yield_plot_raw").agg(
         F.coalesce(exact_mean(F.col("loss_rate") * 100, 2), F.lit(0.0))).scalar()
-    alerts = t.alerts
-    done = alerts.agg(F.count_if(F.col("status") == params.STATUS_DONE)).scalar()
-    total = alerts.agg(F.count(F.lit(1))).scalar()
+    alerts = t.alerts.agg(F.struct(F.count(F.lit(1)).alias("total"),
+                                   F.count_if(F.col("status") == params.STATUS_DONE).alias("done"))).scalar()
+    total, done = alerts["total"], alerts["done"]
     rate = F.when(total > 0, F.round(F.lit(100.0) * done / total, 2)).otherwise(F.lit(0.0))
     # One global aggregate row; the other figures enter as scalar subqueries.
     return farms.select("total_area_mu", "farm_count", "high_risk_farms",
-                        newest.alias("report_data_date"), visits.alias("today_new_reports"),
+                        newest["d"].alias("report_data_date"),
+                        F.coalesce(newest["n"], F.lit(0).cast("bigint")).alias("today_new_reports"),
                         loss.alias("predicted_loss_rate"),
                         F.lit(params.DEFAULT_MODEL_ACCURACY_PCT).alias("ai_accuracy"),
                         rate.alias("alert_process_rate"))

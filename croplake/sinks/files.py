@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: str | list[str] | None = None) -> None:
-    """Overwrite a Parquet table. With ``partition_by`` the session's dynamic
-    partition overwrite replaces only the partitions present in ``df``."""
+    """Overwrite a Parquet table. With ``partition_by`` only the partitions
+    present in ``df`` are replaced (dynamic partition overwrite, set on the
+    writer so it does not depend on the session's setting)."""
     w = df.write.mode("overwrite").option("compression", "snappy")
     if partition_by:
+        w = w.option("partitionOverwriteMode", "dynamic")
         w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     w.parquet(path)
 

@@ -91,3 +91,16 @@ def test_approx_counts_are_close(spark, data_dir):
     for q, v in ((0.96, p["p96"]), (0.80, p["p80"])):
         ranks = [i for i, s in enumerate(scores) if s == v]
         assert ranks and min(abs(i - q * n) for i in ranks) <= 0.01 * n + 1
+
+
+def test_partitioned_write_replaces_only_its_months(spark, scratch):
+    from croplake.sinks.files import write_parquet
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "static")
+    try:
+        write_parquet(spark.createDataFrame([(1, "2025-05"), (2, "2025-06")], "x int, dt string"), scratch, "dt")
+        write_parquet(spark.createDataFrame([(3, "2025-05")], "x int, dt string"), scratch, "dt")
+        assert sorted(map(tuple, spark.read.parquet(scratch).collect())) == [(2, "2025-06"), (3, "2025-05")]
+    finally:
+        spark.conf.set(key, before)
