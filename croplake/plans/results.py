@@ -19,8 +19,10 @@ from croplake.session import materialize
 
 def latest_day_rows(dws: DataFrame) -> DataFrame:
     """Rows of the greatest stat_date; the date is a scalar subquery evaluated
-    inside the plan (and usable for partition pruning on a written table)."""
-    return dws.filter(F.col("stat_date") == dws.agg(F.max("stat_date")).scalar())
+    inside the plan. The matching month predicate on ``dt`` lets a table
+    written by month read only the latest month's partition."""
+    latest = dws.agg(F.max("stat_date")).scalar()
+    return dws.filter((F.col("dt") == F.date_format(latest, "yyyy-MM")) & (F.col("stat_date") == latest))
 
 
 def town_risk_ranking(dws: DataFrame) -> DataFrame:
@@ -43,7 +45,8 @@ def crop_risk_distribution(dws: DataFrame) -> DataFrame:
 
 def risk_trend_30d(dws: DataFrame, days: int = 30) -> DataFrame:
     latest = dws.agg(F.max("stat_date")).scalar()
-    recent = dws.filter((F.col("stat_date") > F.date_sub(latest, days))
+    recent = dws.filter((F.col("dt") >= F.date_format(F.date_sub(latest, days), "yyyy-MM"))
+                        & (F.col("stat_date") > F.date_sub(latest, days))
                         & (F.col("stat_date") <= latest))
     return (recent.groupBy("stat_date")
             .agg(exact_mean("risk_score", 2).alias("risk_score"),
