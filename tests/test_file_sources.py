@@ -57,3 +57,23 @@ def test_upload_header_check(spark, tmp_path):
     assert r["missing"] == ["lng"] and r["has_rows"] is True and r["columns"][0] == "name"
     _write(f"{tmp_path}/empty.csv", "name,town\n")
     assert files.check_upload(spark, f"{tmp_path}/empty.csv", "custom").first()["has_rows"] is False
+
+
+def test_views_and_parameters(spark, data_dir):
+    from croplake.sources import views
+    views.register_views(spark, f"{data_dir}/sf0.01")
+    n = views.query(spark, "SELECT count(*) AS n FROM dwd_scout WHERE incidence_rate >= :lo", lo=10.0).first()["n"]
+    from croplake.plans.cleaning import cleaned_table
+    assert n == cleaned_table(spark, f"{data_dir}/sf0.01", "scout_raw").filter("incidence_rate >= 10").count()
+
+
+def test_class_counts(spark, tmp_path):
+    # Made-up annotations for the test.
+    _write(f"{tmp_path}/ann/i.xml", """<annotation><filename>i.jpg</filename><size><width>10</width><height>10</height></size>
+      <object><name>b</name><bndbox><xmin>0</xmin><ymin>0</ymin><xmax>5</xmax><ymax>5</ymax></bndbox></object>
+      <object><name>a</name><bndbox><xmin>0</xmin><ymin>0</ymin><xmax>5</xmax><ymax>5</ymax></bndbox></object>
+      <object><name>b</name><bndbox><xmin>1</xmin><ymin>1</ymin><xmax>6</xmax><ymax>6</ymax></bndbox></object>
+    </annotation>""")
+    ann = files.read_voc_annotations(spark, f"{tmp_path}/ann", "val")
+    got = sorted(tuple(r) for r in vision.class_counts(ann).collect())
+    assert got == [("val", 0, "a", 1), ("val", 1, "b", 2)]
