@@ -55,3 +55,41 @@ def table_diff(left: DataFrame, right: DataFrame, key: str, numeric: Sequence[st
         null_s.alias("field"), F.col("_nl").cast("string").alias("left_value"),
         F.col("_nr").cast("string").alias("right_value"))
     return mismatches.unionByName(missing).unionByName(count_row)
+
+
+_NUMERIC = ("double", "float", "int", "bigint", "smallint", "tinyint")
+
+
+def diff_all_fields(left: DataFrame, right: DataFrame, key: str, tol: float = 0.02) -> DataFrame:
+    """table_diff over the union of both sides' fields.
+
+    Fields numeric on both sides compare with the tolerance, others as text; a
+    field that exists on one side only gives a 'missing_field' issue for every
+    matched row (the other side's value is reported as NULL).
+    """
+    ltypes = {f.name: f.dataType.simpleString() for f in left.schema.fields if f.name != key}
+    rtypes = {f.name: f.dataType.simpleString() for f in right.schema.fields if f.name != key}
+    shared = sorted(set(ltypes) & set(rtypes))
+    numeric = [c for c in shared if ltypes[c].startswith(_NUMERIC) and rtypes[c].startswith(_NUMERIC)]
+    text = [c for c in shared if c not in numeric]
+    l2 = left.select(key, *[F.col(c).cast("double") if c in numeric else F.col(c).cast("string")
+                            for c in shared])
+    r2 = right.select(key, *[F.col(c).cast("double") if c in numeric else F.col(c).cast("string")
+                             for c in shared])
+    out = table_diff(l2, r2, key, numeric=numeric, text=text, tol=tol)
+    only = [(c, "left") for c in sorted(set(ltypes) - set(rtypes))] + \
+           [(c, "right") for c in sorted(set(rtypes) - set(ltypes))]
+    if only:
+        matched = left.select(key).join(right.select(key), key, "inner")
+        rows = F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.lit(side).alias("side"))
+                                   for c, side in only]))
+        missing = matched.select(key, rows.alias("m")).select(
+            key, F.lit("missing_field").alias("issue"), F.col("m.field").alias("field"),
+            F.lit(None).cast("string").alias("left_value"), F.lit(None).cast("string").alias("right_value"))
+        out = out.unionByName(missing)
+    return out
+
+
+def missing_keys(expected: DataFrame, actual: DataFrame, key: str) -> DataFrame:
+    """Keys of ``expected`` absent from ``actual`` (empty when it is a subset)."""
+    return expected.select(key).distinct().join(actual.select(key), key, "left_anti")

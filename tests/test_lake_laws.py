@@ -62,9 +62,10 @@ def test_lake_run_report_matches_queries(spark, data_dir, scratch):
     assert report["town_rows"] == results.ads_town_risk_ranking(spark, root).count()
     q = cleaning.data_quality_report(spark, root).agg(F.sum("raw"), F.sum("kept")).first()
     assert (report["ods_rows"], report["dwd_rows"]) == (q[0], q[1])
-    again = lake_run.run_lake(spark, root, f"{scratch}/lake")
+    again = lake_run.run_lake(spark, root, f"{scratch}/lake2")
     assert {k: v for k, v in again.items() if k != "timings_sec"} == \
         {k: v for k, v in report.items() if k != "timings_sec"}
+    assert lake_run.compare_results(spark, f"{scratch}/lake", f"{scratch}/lake2").count() == 0
 
 
 def test_landing_round_trip_and_manifest(spark, data_dir, scratch):
