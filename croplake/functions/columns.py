@@ -115,3 +115,11 @@ def exact_mean(c: Column | str, scale: int) -> Column:
 def exact_sum(c: Column | str, scale: int) -> Column:
     """round(sum(c), scale) half up, computed exactly; NULLs skipped."""
     return F.round(F.sum(col_(c).cast(EXACT)), scale).cast("double")
+
+
+def month_spans(first_month: Column | str, months: int) -> Column:
+    """(first_day, last_day) of each of ``months`` months starting at the month
+    of ``first_month`` (a date), as an array of structs."""
+    start = F.trunc(col_(first_month), "month")
+    days = F.sequence(start, F.add_months(start, months - 1), F.expr("interval 1 month"))
+    return F.transform(days, lambda d: F.struct(d.alias("first_day"), F.last_day(d).alias("last_day")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from croplake import schemas
 from croplake.plans import cleaning, farm_daily
@@ -120,3 +121,11 @@ def test_farm_day_scores(spark, root):
     assert (r["hist_incidence_14d"], r["moist_score"], r["risk_score"], r["risk_level"]) == (20.0, 16.0, 90.68, "高")
     r = d[(2, "2025-06-16")]       # every score 0: the tie goes to the first factor
     assert (r["risk_score"], r["top_factor"], r["susceptibility"]) == (0.0, "空气湿度", 1.0)
+
+
+def test_month_spans(spark):
+    from croplake.functions.columns import month_spans
+    df = spark.createDataFrame([("2024-12-15",)], "d string").select(F.to_date("d").alias("d"))
+    spans = df.select(month_spans("d", 3).alias("s")).first()["s"]
+    assert [(str(x["first_day"]), str(x["last_day"])) for x in spans] == [
+        ("2024-12-01", "2024-12-31"), ("2025-01-01", "2025-01-31"), ("2025-02-01", "2025-02-28")]
