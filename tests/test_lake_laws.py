@@ -105,3 +105,19 @@ def test_partitioned_write_replaces_only_its_months(spark, scratch):
         assert sorted(map(tuple, spark.read.parquet(scratch).collect())) == [(2, "2025-06"), (3, "2025-05")]
     finally:
         spark.conf.set(key, before)
+
+
+def test_compare_results_reports_a_changed_value(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    a, b = f"{scratch}/a", f"{scratch}/b"
+    lake_run.run_lake(spark, root, a)
+    for name in lake_run.RESULT_KEYS:
+        df = spark.read.json(f"{a}/ads/{name}/json")
+        if name == "ads_town_risk_ranking":
+            first = df.orderBy("town").first()["town"]
+            df = df.withColumn("avg_risk", F.when(F.col("town") == first, F.col("avg_risk") + 1)
+                               .otherwise(F.col("avg_risk")))
+        df.write.option("ignoreNullFields", "false").json(f"{b}/ads/{name}/json")
+    issues = lake_run.compare_results(spark, a, b).collect()
+    assert [(r["table_name"], r["row_key"], r["issue"], r["field"]) for r in issues] == \
+        [("ads_town_risk_ranking", first, "mismatch", "avg_risk")]
