@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from croplake import params
 from croplake.functions.columns import in_range, month_key, null_outside, strict_time
 from croplake.operators.dedup import COPIES, first_per_key, non_survivors
+from croplake.session import materialize
 from croplake.sources.tables import ROW_ID_COLUMNS, Tables, raw_columns
 
 REASON = "_reason"
@@ -198,15 +199,23 @@ def quality_row(tagged: DataFrame, table: str) -> DataFrame:
 
 
 def quarantine_of(raw: DataFrame, tagged: DataFrame, table: str) -> DataFrame:
-    """Removed raw rows with their reason: losing copies plus dropped survivors."""
+    """Removed raw rows with their reason: losing copies plus dropped survivors.
+
+    Both parts need only the survivors of repeated ids or with a failing rule
+    (a small share of the table); that subset is written once and read by both,
+    so the survivor pipeline is not run twice.
+    """
     cols = raw_columns(table)
     ids = [c for c in ROW_ID_COLUMNS if c in raw.columns]
-    dups = non_survivors(raw, tagged, "record_id", ids).select(
+    flagged = materialize(
+        tagged.filter((F.col(COPIES) > 1) | F.col(REASON).isNotNull())
+        .select("record_id", *ids, COPIES, REASON), f"quarantine-{table}")
+    dups = non_survivors(raw, flagged, "record_id", ids).select(
         F.lit(table).alias("table_name"), "record_id", F.lit("duplicate").alias("reason"),
         F.to_json(F.struct(*cols)).alias("raw_row"))
     # Survivors were rewritten (parsed, bounded); rebuild their raw text from
     # the raw frame so the quarantine holds the row as it arrived.
-    dropped_ids = tagged.filter(F.col(REASON).isNotNull()).select(
+    dropped_ids = flagged.filter(F.col(REASON).isNotNull()).select(
         F.col("record_id").alias("_k"), *[F.col(c).alias(f"_s{c}") for c in ids], REASON)
     cond = F.col("record_id").eqNullSafe(F.col("_k"))
     for c in ids:
