@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from croplake.llm import quality, simhash
+from croplake.llm import decontaminate, quality, simhash
 from croplake.sources.tables import table_path
 
 
@@ -21,3 +22,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text counts and the quality verdict of every document."""
     return quality.rate_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rejected_by")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie inside a benchmark passage, and the items concerned."""
+    found = decontaminate.contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
