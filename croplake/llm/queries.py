@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from croplake.llm import decontaminate, quality, simhash
+from croplake.llm import decontaminate, packing, quality, simhash, tokens, warc
 from croplake.sources.tables import table_path
 
 
@@ -29,3 +29,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontaminate.contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def corpus_context_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens and documents of the corpus under every context limit."""
+    return tokens.context_limits(_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record, after all pages were written to web archives and read back."""
+    return warc.archive_round_trip(spark, _table(spark, data_dir, "pages")).select(
+        F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
