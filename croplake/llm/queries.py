@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from croplake.llm import decontaminate, packing, quality, simhash, tokens, warc
+from croplake.llm import decontaminate, html, packing, quality, simhash, tokens, warc
 from croplake.sources.tables import table_path
 
 
@@ -45,3 +45,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's record, after all pages were written to web archives and read back."""
     return warc.archive_round_trip(spark, _table(spark, data_dir, "pages")).select(
         F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html.main_texts(_table(spark, data_dir, "pages"))
