@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from croplake.llm import decontaminate, html, packing, quality, simhash, tokens, warc
+from croplake.llm import decontaminate, html, packing, pii, quality, simhash, tokens, warc
 from croplake.sources.tables import table_path
 
 
@@ -50,3 +50,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html.main_texts(_table(spark, data_dir, "pages"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of personal data in every document."""
+    found = pii.personal_data(_table(spark, data_dir, "documents"))
+    counts = [F.size(F.filter("base", pii.is_kind(i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(pii.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(pii.span_list("base"), 256).alias("base_sha256"), pii.span_list("spans").alias("spans"))
