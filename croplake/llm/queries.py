@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from croplake.llm import decontaminate, html, packing, pii, quality, simhash, tokens, warc
+from croplake.llm import decontaminate, html, language_model, packing, pii, quality, simhash, tokens, warc
 from croplake.sources.tables import table_path
 
 
@@ -57,3 +57,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = pii.personal_data(_table(spark, data_dir, "documents"))
     counts = [F.size(F.filter("base", pii.is_kind(i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(pii.KINDS)]
     return found.select("doc_id", *counts, F.sha2(pii.span_list("base"), 256).alias("base_sha256"), pii.span_list("spans").alias("spans"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of the corpus."""
+    return language_model.score_documents(_table(spark, data_dir, "documents"))
