@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from croplake.llm import decontaminate, html, language_model, packing, pii, quality, simhash, tokens, warc
+from croplake.llm import (
+    decontaminate, html, language_model, packing, passages, pii, quality, simhash, tokens, warc,
+)
 from croplake.sources.tables import table_path
 
 
@@ -62,3 +64,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a model of the corpus."""
     return language_model.score_documents(_table(spark, data_dir, "documents"))
+
+
+def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of documents that earlier documents have as well."""
+    return passages.repeated_passages(_table(spark, data_dir, "documents"))
