@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -9,9 +10,9 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from croplake.session import materialize
 
@@ -28,41 +29,55 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+#: How byte-level BPE splits a text before merging.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The ids of byte strings in a byte-level tokenizer file.
+
+    The file writes a byte as the Latin-1 character of that code if it is visible, and
+    the others in order as the characters from code 256 on.
+    """
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    seen = [b for b in range(256) if 33 <= b <= 126 or 161 <= b and b != 173]
+    hidden = [b for b in range(256) if b not in seen]
+    byte = {chr(b): b for b in seen} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    special = {t["content"] for t in content["added_tokens"]}
+    return {bytes(map(byte.__getitem__, token)): i for token, i in content["model"]["vocab"].items() if token not in special}
+
+
 class Encoder:
     """Byte-level BPE ids of texts, as little-endian unsigned 32-bit integers in bytes.
 
     Tokens of this kind never span a single space between two words, so a text is
     encoded word by word (each with the space before it), and the ids of short words
     are remembered, up to a fixed number. Texts with other spacing are encoded whole.
+    The names of special tokens in a text are ordinary text.
     """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._encoding = tiktoken.Encoding(path, pat_str=_SPLIT, mergeable_ranks=read_ranks(path), special_tokens={})
         self._known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+    def _encode(self, text: str) -> bytes:
+        return np.array(self._encoding.encode_ordinary(text), dtype="<u4").tobytes()
 
     def ids(self, text: str) -> bytes:
         if _LOOSE_SPACE.search(text):
-            return self._encode([text])[0]
+            return self._encode(text)
         first, *words = text.split(" ")
-        known = self._known
-        new = {w for w in words if w not in known}
-        long = {w for w in new if len(w) > REMEMBERED_CHARS}
-        if new:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = set(words)
-            new = list(new)
-            known.update(zip(new, self._encode([" " + w for w in new])))
-        out = b"".join([*(self._encode([first]) if first else ()), *map(known.__getitem__, words)])
-        for w in long:
-            known.pop(w, None)
-        return out
+        parts = list(map(self._known.get, words))
+        if None in parts:
+            for i, part in enumerate(parts):
+                if part is None:
+                    parts[i] = self._encode(" " + words[i])
+                    if len(words[i]) <= REMEMBERED_CHARS:
+                        self._known[words[i]] = parts[i]
+            if len(self._known) > REMEMBERED:
+                self._known.clear()
+        return b"".join([self._encode(first), *parts])
 
 
 @lru_cache(maxsize=2)
