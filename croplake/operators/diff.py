@@ -34,6 +34,8 @@ def table_diff(left: DataFrame, right: DataFrame, key: str, numeric: Sequence[st
         if c in numeric:
             differs = F.when(lv.isNull() & rv.isNull(), F.lit(False)) \
                 .when(lv.isNull() | rv.isNull(), F.lit(True)) \
+                .when(F.isnan(lv.cast("double")) | F.isnan(rv.cast("double")),
+                      F.isnan(lv.cast("double")) != F.isnan(rv.cast("double"))) \
                 .otherwise(F.abs(lv - rv) > tol)
         else:
             differs = ~lv.eqNullSafe(rv)

@@ -7,7 +7,7 @@ tasks) are grouped aggregates joined back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from croplake import params
@@ -248,10 +248,17 @@ def distinct_towns(spark: SparkSession, root: str) -> DataFrame:
         .orderBy("pos")
 
 
+def whole_json(column: str, schema: str) -> Column:
+    """The parsed text, or NULL if anything but white space follows the value
+    (the parser alone stops after it, so the text is read as a field)."""
+    wrapped = F.from_json(F.concat(F.lit('{"v":'), F.col(column), F.lit(',"end":1}')), f"v {schema}, end int")
+    return F.when(wrapped["end"] == 1, wrapped["v"])
+
+
 def farm_polygon_bbox(spark: SparkSession, root: str) -> DataFrame:
     """Bounding box and centre of each farm's boundary polygon."""
     farms = Tables(spark, root).farms
-    pts = F.from_json(F.col("polygon_json"), "array<array<double>>")
+    pts = whole_json("polygon_json", "array<array<double>>")
     df = farms.select("farm_id", F.when(F.trim("polygon_json").startswith("["), pts).alias("p"))
     df = df.filter(F.size("p") > 0)
     lat = F.transform("p", lambda x: x[0])
@@ -268,7 +275,7 @@ def farm_polygon_bbox(spark: SparkSession, root: str) -> DataFrame:
 def prediction_factors_flat(spark: SparkSession, root: str) -> DataFrame:
     """One row per element of each prediction's JSON factor list."""
     preds = Tables(spark, root).risk_predictions
-    parsed = F.from_json("top_factors", "array<struct<factor:string,contribution:double>>")
+    parsed = whole_json("top_factors", "array<struct<factor:string,contribution:double>>")
     arr = F.when(F.trim("top_factors").startswith("["), parsed)
     return (preds.select(F.col("id").alias("prediction_id"), "farm_id",
                          F.posexplode(arr).alias("pos0", "f"))
@@ -394,7 +401,7 @@ def scout_severity_audit(spark: SparkSession, root: str) -> DataFrame:
     """Scouting records whose severity disagrees with the measured incidence."""
     s = cleaned_table(spark, root, "scout_raw")
     expected = severity_from_incidence("incidence_rate")
-    trimmed = F.regexp_replace("severity", r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace("severity", r"(?U)^\s+|\s+$", "")
     return (s.withColumn("expected_severity", expected)
             .filter(F.col("severity").isNull() | (trimmed != F.col("expected_severity")))
             .select("record_id", "farm_id", "stat_date", "incidence_rate", "severity",

@@ -152,41 +152,30 @@ def knowledge_search_topk(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- answers
 
 def weather_hint(row: Column) -> Column:
-    """Advice sentence from a weather record (humid, rainy or ordinary day)."""
-    town, hum, rain = row["town"], row["humidity"], row["rainfall"]
-    return (F.when(row.isNull(), F.lit("暂无最新天气记录。"))
-            .when(hum >= params.DISPATCH_HUMIDITY,
-                  F.format_string("%s近期高湿（湿度 %.0f%%），注意叶面结露。", town, hum))
-            .when(rain >= params.DISPATCH_RAINFALL,
-                  F.format_string("%s近期降雨 %.1fmm，注意排水。", town, rain))
-            .otherwise(F.format_string("%s近期天气%s，保持常规巡检。", town, row["weather_type"])))
+    """One sentence on what the newest weather record means for field work."""
+    humid, wet = row["humidity"] >= params.DISPATCH_HUMIDITY, row["rainfall"] >= params.DISPATCH_RAINFALL
+    meaning = F.when(humid & wet, "雨后湿度大，先查低洼田块").when(humid, "湿度偏大，病害容易扩散").when(
+        wet, "雨量较大，请检查沟渠").otherwise("没有需要特别安排的天气")
+    return F.coalesce(F.concat(row["town"], F.lit("："), meaning), F.lit("缺少气象数据"))
 
 
 def answers(docs: DataFrame, questions: DataFrame, farms: DataFrame, town_weather: DataFrame) -> DataFrame:
-    """Per question: high-risk farm list, weather hint, cited excerpts and answer text."""
-    label = F.format_string("%s-%s(%s%.0f)", "town", "name", "risk_level", "current_risk_score")
-    high = (farms.filter(F.col("risk_level") == params.HIGH)
-            .orderBy(F.desc("current_risk_score"), "farm_id").limit(5)
-            .select(F.struct((-F.col("current_risk_score")).alias("o"), "farm_id",
-                             label.alias("label")).alias("s")))
-    high_text = high.agg(F.array_join(F.transform(F.array_sort(F.collect_list("s")),
-                                                  lambda s: s["label"]), "、")).scalar()
-    newest = town_weather.agg(F.max_by(F.struct("town", "humidity", "rainfall", "weather_type"),
-                                       F.struct("record_date", "id"))).scalar()
-    hits = search(docs, questions)
-    cites = hits.groupBy("question_id").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "source", "title", "score", "excerpt"))).alias("c"))
-    bullets = F.array_join(F.transform("c", lambda r: F.format_string("依据《%s》：%s", r["title"], r["excerpt"])), " ")
-    risk = F.when(F.length(high_text) > 0, F.format_string("结合当前系统数据，高风险地块优先关注：%s。", high_text)) \
-        .otherwise(F.lit(""))
-    hint = weather_hint(newest)
-    return (questions.join(cites, "question_id", "left")
-            .select("question_id", high_text.alias("high_risk_farms"), hint.alias("weather_hint"),
-                    F.transform("c", lambda r: F.struct(r["source"].alias("source"), r["title"].alias("title"),
-                                                       r["score"].alias("score"))).alias("citations"),
-                    F.concat(risk, F.lit("近期气象提示："), hint,
-                             F.lit("建议按风险识别、现场复核、分区处置、效果回访闭环处理。"),
-                             F.coalesce(bullets, F.lit(""))).alias("answer")))
+    """Per question a text of up to three numbered parts: sources with their excerpts,
+    the riskiest farms and the weather; and the same facts as columns."""
+    worst = F.array_sort(F.collect_list(F.struct(F.negative("current_risk_score").alias("order"), "farm_id", "name", "town")))
+    names = (farms.filter(F.col("risk_level") == params.HIGH)
+             .orderBy(F.desc("current_risk_score"), "farm_id").limit(5)
+             .agg(F.array_join(F.transform(worst, lambda f: F.concat(f["name"], F.lit("（"), f["town"], F.lit("）"))), "，")).scalar())
+    newest = town_weather.agg(F.max_by(F.struct("town", "humidity", "rainfall"), F.struct("record_date", "id"))).scalar()
+    cites = search(docs, questions).groupBy("question_id").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "source", "title", "score", "excerpt"))).alias("citations"))
+    facts = questions.join(cites, "question_id", "left").select(
+        "question_id", names.alias("high_risk_farms"), weather_hint(newest).alias("weather_hint"), "citations")
+    quoted = F.array_join(F.transform("citations", lambda c: F.concat(
+        F.lit("["), c["rank"].cast("string"), F.lit("] "), c["title"], F.lit(" — "), c["excerpt"])), "\n")
+    parts = F.filter(F.array(quoted, F.concat(F.lit("风险最高的地块："), F.nullif("high_risk_farms", F.lit(""))),
+                             F.concat(F.lit("天气："), F.col("weather_hint"))), lambda p: p.isNotNull() & (p != ""))
+    return facts.withColumn("answer", F.array_join(parts, "\n\n"))
 
 
 def answer_context(spark: SparkSession, root: str) -> DataFrame:
@@ -195,27 +184,24 @@ def answer_context(spark: SparkSession, root: str) -> DataFrame:
     return answers(t.knowledge_docs, t.questions, t.farms, t.town_weather)
 
 
+#: The two forms in which answers mark a cited passage: ##3$$ and [ID:3].
+CITATION_MARK = r"##\d+\$\$|\[ID:\d+\]"
+UNNAMED_SOURCE = "未命名资料"
+
+
 def clean_answer(text: Column) -> Column:
-    """Strip citation markers (##n$$, [ID:n]), heading marks, bold marks and
-    runs of 3+ newlines from answer text."""
-    out = F.regexp_replace(text, r"##\d+\$\$", "")
-    out = F.regexp_replace(out, r"\[ID:\d+\]", "")
-    out = F.regexp_replace(out, r"(?m)^#{1,6}\s*", "")
-    out = F.regexp_replace(out, r"\*\*", "")
-    out = F.regexp_replace(out, r"\n{3,}", "\n\n")
-    return F.regexp_replace(out, EDGE_WHITE, "")
+    """Answer text for plain display: no citation marks, heading or bold marks, one blank line at most."""
+    plain = F.regexp_replace(text, rf"{CITATION_MARK}|\*\*|(?m:^#+[ \t]*)", "")
+    return F.regexp_replace(F.regexp_replace(plain, r"\n(?:[ \t]*\n){2,}", "\n\n"), EDGE_WHITE, "")
 
 
 def first_citations(chunks: DataFrame) -> DataFrame:
-    """First chunk per (answer, source) with its similarity clamped to 0..1 (4 places).
+    """The first passage that each answer cites from each source.
 
-    ``chunks``: answer_id, pos, document_name, similarity.
+    ``chunks``: answer_id, pos, document_name, similarity. A missing similarity counts as 0.
     """
-    src = F.concat(F.lit("RAGFlow/"), F.coalesce("document_name", F.lit("RAGFlow 知识文档")))
-    c = chunks.withColumn("source", src)
-    first = c.groupBy("answer_id", "source").agg(
-        F.min_by(F.struct("pos", "document_name", "similarity"), F.col("pos")).alias("_c"))
-    title = F.regexp_replace(F.coalesce("_c.document_name", F.lit("RAGFlow 知识文档")), r"\.[^.]*$", "")
-    score = F.round(F.greatest(F.lit(0.0), F.least(F.coalesce("_c.similarity", F.lit(0.0)), F.lit(1.0))), 4)
-    return first.select("answer_id", F.col("_c.pos").alias("pos"), "source", title.alias("title"),
-                        score.alias("score"))
+    named = chunks.select("answer_id", "pos", F.coalesce("document_name", F.lit(UNNAMED_SOURCE)).alias("source"),
+                          F.coalesce("similarity", F.lit(0.0)).alias("similarity"))
+    firsts = named.groupBy("answer_id", "source").agg(F.min(F.struct("pos", "similarity")).alias("first"))
+    return firsts.select("answer_id", "first.pos", "source", F.regexp_replace("source", r"\.[^.]*$", "").alias("title"),
+                         F.round(F.least(F.greatest("first.similarity", F.lit(0.0)), F.lit(1.0)), 4).alias("score"))

@@ -12,6 +12,7 @@ from croplake.operators.latest import last_n_per_key
 from croplake.plans import dashboard
 from croplake.plans.cleaning import cleaned_table
 from croplake.sinks.files import write_csv_single, write_json_lines
+from croplake.session import materialize, new_run_dir
 from croplake.sources.tables import Tables
 
 
@@ -34,75 +35,65 @@ def dispatch_advice(ranking: DataFrame, top: int = 3) -> DataFrame:
 def risk_aggregation_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Town ranking, pair counts, recent trend, yearly yield and dispatch advice.
 
-    With ``out_dir`` the ranking is written as headed CSV and all parts as
-    one JSON summary record. Returns the dispatch advice.
+    Writes the ranking as headed CSV and all parts as one JSON record, below
+    ``out_dir`` or a new shared folder. Returns the dispatch advice.
     """
     t = Tables(spark, root)
-    ranking = dashboard.town_ranking(t.farms)
+    out_dir = out_dir or new_run_dir(spark, "risk-summary")
+    ranking = materialize(dashboard.town_ranking(t.farms), "town-ranking")
     advice = dispatch_advice(ranking)
-    if out_dir:
-        write_csv_single(ranking, f"{out_dir}/town_ranking")
-        parts = {
-            "town_ranking": ranking,
-            "pair_counts": dashboard.pair_counts_of(t.farms, t.inspection_tasks),
-            "future_trend": dashboard.last_dates(t.risk_predictions),
-            "yield_prediction": dashboard.yearly(cleaned_table(spark, root, "yield_plot_raw")),
-            "dispatch": advice,
-        }
-        summary = spark.range(1).select(*[
-            df.agg(F.to_json(F.collect_list(F.struct(*df.columns)))).scalar().alias(name)
-            for name, df in parts.items()])
-        write_json_lines(summary, f"{out_dir}/summary")
+    pairs = dashboard.pair_counts_of(t.farms, t.inspection_tasks)
+    write_csv_single(ranking, f"{out_dir}/town_ranking")
+    parts = {
+        "town_ranking": ranking,
+        "farms_by_crop_and_level": pairs.where("pair_kind = 'crop_level'").drop("pair_kind"),
+        "tasks_by_priority_and_status": pairs.where("pair_kind = 'priority_status'").drop("pair_kind"),
+        "recent_trend": dashboard.last_dates(t.risk_predictions),
+        "yearly_yield": dashboard.yearly(cleaned_table(spark, root, "yield_plot_raw")),
+        "dispatch": advice,
+    }
+    summary = spark.range(1).select(*[
+        df.agg(F.collect_list(F.struct(*df.columns))).scalar().alias(name) for name, df in parts.items()])
+    write_json_lines(summary, f"{out_dir}/summary")
     return advice
 
 
 # ------------------------------------------------------- daily report
 
-REPORT_ADVICE = (
-    "1. 高湿连阴天气下，优先巡检水稻、番茄、黄瓜等易感作物地块。",
-    "2. 对高风险连片区域执行分级处置：先复核、再防治、后回访。",
-    "3. 农资储备建议向高风险乡镇倾斜，保持药剂、无人机植保和农技员排班联动。",
-    "4. 将人工复核结果回填系统，用于风险模型和病害识别模型再训练。",
-)
-
-
 def markdown_to_html(md: Column) -> Column:
-    """'# ', '## ', '- ' and plain lines to h1/h2/li/p; & < > escaped; blank lines dropped."""
-    escaped = F.regexp_replace(F.regexp_replace(F.regexp_replace(md, "&", "&amp;"), "<", "&lt;"), ">", "&gt;")
-    lines = F.split(escaped, r"\r\n|\r|\n")
-
-    def tag(line: Column) -> Column:
-        return (F.when(line.startswith("# "), F.concat(F.lit("<h1>"), F.substring(line, 3, 1 << 30), F.lit("</h1>")))
-                .when(line.startswith("## "), F.concat(F.lit("<h2>"), F.substring(line, 4, 1 << 30), F.lit("</h2>")))
-                .when(line.startswith("- "), F.concat(F.lit("<li>"), F.substring(line, 3, 1 << 30), F.lit("</li>")))
-                .when(F.trim(line) != "", F.concat(F.lit("<p>"), line, F.lit("</p>"))))
-
-    return F.array_join(F.filter(F.transform(lines, tag), lambda x: x.isNotNull()), "\n")
+    """Headings of all levels, lists and paragraphs as HTML; other text is escaped."""
+    out = md
+    for pattern, replacement in (
+        ("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), (r"\r\n?", "\n"),
+        (r"(?m)^[-*+][ \t]+(.*)$", "<li>$1</li>"),
+        (r"(?m)(?:^<li>.*(?:\n|\z))+", "<ul>\n$0\n</ul>\n"),
+        *((rf"(?m)^#{{{n}}}[ \t]+(.*)$", f"<h{n}>$1</h{n}>") for n in range(1, 7)),
+        (r"(?m)^([^<\s].*)$", "<p>$1</p>"),
+        (r"\n\s*\n", "\n"), (r"^\s+|\s+$", ""),
+    ):
+        out = F.regexp_replace(out, pattern, replacement)
+    return out
 
 
 def report_pages(facts: DataFrame, alerts_by_scope: DataFrame, report_date: Column) -> DataFrame:
+    """One page per scope: a summary sentence, the figures, where to go first and open alerts."""
     lines = alerts_by_scope.groupBy("scope").agg(F.array_join(F.transform(
         F.array_sort(F.collect_list(F.struct("_o", "line"))), lambda s: s["line"]), "\n").alias("alert_lines"))
     f = facts.join(lines, "scope", "left")
-    level = online_level("avg_risk")
+    place = F.when(F.col("scope") == "county", F.lit("全县")).otherwise(F.col("scope"))
+    share = F.coalesce(F.try_divide(F.col("high_risk_farms") * 100, F.col("farm_count")), F.lit(0.0))
+    number = lambda column, unit: F.concat(F.coalesce(F.format_number(column, 1), F.lit("无数据")), F.lit(unit))
     md = F.concat_ws(
         "\n",
-        F.concat(F.lit("# "), F.when(F.col("scope") == "county", F.lit("全县")).otherwise(F.col("scope")),
-                 F.lit("病虫害风险日报")),
-        F.lit(""), F.concat(F.lit("报告日期："), F.date_format(report_date, "yyyy-MM-dd")), F.lit(""),
-        F.lit("## 一、核心指标"), F.lit(""),
-        F.format_string("- 监测地块数量：%d 个", "farm_count"),
-        F.format_string("- 监测种植面积：%.1f 亩", "total_area_mu"),
-        F.format_string("- 高风险地块数量：%d 个", "high_risk_farms"),
-        F.format_string("- 综合平均风险评分：%.1f", "avg_risk"),
-        F.format_string("- 预测平均亩产：%.1f kg/亩", "avg_yield"),
-        F.format_string("- 累计病虫害/巡检相关记录：%d 条", "report_count"),
-        F.lit(""), F.lit("## 二、高风险地块"), F.lit(""), F.col("high_risk_names"), F.lit(""),
-        F.lit("## 三、最新预警"), F.lit(""), F.coalesce("alert_lines", F.lit("- 今日暂无新增预警")), F.lit(""),
-        F.lit("## 四、模型研判"), F.lit(""),
-        F.concat(F.lit("风险评分模型综合了温度、空气湿度、降雨、土壤墒情、历史病害、作物类型和地块面积等因子。当前平均风险处于"),
-                 level, F.lit("等级，建议结合天气变化和病虫害识别结果动态调整巡检优先级。")),
-        F.lit(""), F.lit("## 五、处置建议"), F.lit(""), *[F.lit(a) for a in REPORT_ADVICE])
+        F.concat(F.lit("# "), place, F.lit(" "), F.date_format(report_date, "yyyy-MM-dd")),
+        F.concat(F.lit("风险等级 "), F.coalesce(online_level("avg_risk"), F.lit("未知")), F.lit("，"),
+                 F.format_number(share, 1), F.lit("% 的地块为高风险。")),
+        F.lit("## 数据"),
+        F.concat(F.lit("- 地块 "), F.col("farm_count").cast("string"), F.lit("，面积 "), number("total_area_mu", " 亩")),
+        F.concat(F.lit("- 风险均值 "), number("avg_risk", "")), F.concat(F.lit("- 亩产均值 "), number("avg_yield", " kg")),
+        F.concat(F.lit("- 调查记录 "), F.col("report_count").cast("string")),
+        F.lit("## 优先查看"), F.coalesce(F.col("high_risk_names"), F.lit("无")),
+        F.lit("## 预警"), F.coalesce("alert_lines", F.lit("无")))
     return f.select("scope", md.alias("markdown")).withColumn("html", markdown_to_html(F.col("markdown")))
 
 
@@ -112,9 +103,7 @@ def report_markdown_html(spark: SparkSession, root: str, latest_alerts: int = 5)
     facts = dashboard.report_facts(t.farms, t.risk_predictions, cleaned_table(spark, root, "yield_plot_raw"),
                                    cleaned_table(spark, root, "scout_raw"))
     scoped = t.farms.select("farm_id", F.explode(F.array(F.lit("county"), F.col("town"))).alias("scope"))
-    line = F.concat(F.lit("- ["), F.col("risk_level"), F.lit("] "), F.col("title"), F.lit("："),
-                    F.col("trigger_reason"), F.lit("，负责人："), F.coalesce("owner", F.lit("None")),
-                    F.lit("，状态："), F.col("status"))
+    line = F.concat(F.lit("- "), F.concat_ws(" | ", F.date_format("created_at", "MM-dd"), "risk_level", "status", "title", "owner"))
     a = t.alerts.join(scoped, "farm_id").select("scope", "created_at", "id", line.alias("line"))
     newest = last_n_per_key(a, "scope", [F.desc("created_at"), F.desc("id")], latest_alerts, "_o")
     report_date = t.risk_predictions.agg(F.max("prediction_date")).scalar()
@@ -126,12 +115,12 @@ def report_markdown_html(spark: SparkSession, root: str, latest_alerts: int = 5)
 # Control advice by keyword, checked in this order (Chinese or English crop
 # words), with the default advice last.
 ADVICE_RULES = (
-    (("tomato", "番茄"), "建议清除病叶、降低棚内湿度并加强通风；药剂使用需结合当地植保指导，避免连续使用同一作用机制。"),
-    (("corn", "maize", "玉米"), "建议优先巡检密植和低洼地块，清除中心病株并改善通风；发病田块按植保规范开展药剂防治。"),
-    (("rice", "水稻"), "建议关注高湿寡照、氮肥偏高田块，及时排水通风；疑似暴发时联系农技人员复核。"),
-    (("wheat", "小麦"), "建议在抽穗扬花期关注连续阴雨天气，优先巡检低洼高湿麦田并按当地植保建议开展预防。"),
+    (("tomato", "番茄"), "摘除发病叶片并带出棚外；上午通风，傍晚前停止浇水。"),
+    (("corn", "maize", "玉米"), "沿垄查看下部叶片，记录病株位置；一周后回到同一位置比较。"),
+    (("rice", "水稻"), "先晒田两天再复查；停施氮肥，直到新叶恢复正常。"),
+    (("wheat", "小麦"), "每块田取五点查穗；雨天前后各查一次。"),
 )
-DEFAULT_ADVICE = "建议隔离观察并补充近距离、自然光下的叶片图像，结合天气、作物生育期和农技人员意见制定防治措施。"
+DEFAULT_ADVICE = "标记发病植株，三天后再看是否扩大；扩大时请农技站取样。"
 
 
 def advice_for(name: Column) -> Column:

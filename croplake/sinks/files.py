@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: str | list[str] | None = None) -> None:
+def write_parquet(df: DataFrame, path: str, partition_by: str | list[str] | None = None,
+                  whole: bool = False) -> None:
     """Overwrite a Parquet table. With ``partition_by`` only the partitions
     present in ``df`` are replaced (dynamic partition overwrite, set on the
-    writer so it does not depend on the session's setting)."""
+    writer so it does not depend on the session's setting); ``whole`` replaces
+    the table with all its partitions."""
     w = df.write.mode("overwrite").option("compression", "snappy")
     if partition_by:
-        w = w.option("partitionOverwriteMode", "dynamic")
+        w = w.option("partitionOverwriteMode", "static" if whole else "dynamic")
         w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     w.parquet(path)
 
@@ -32,4 +34,5 @@ def write_csv_single(df: DataFrame, path: str, bom: bool = False) -> None:
     if bom:
         first = df.columns[0]
         out = df.withColumnRenamed(first, "﻿" + first)
-    out.coalesce(1).write.mode("overwrite").option("header", "true").option("encoding", "UTF-8").csv(path)
+    out.coalesce(1).write.mode("overwrite").option("header", "true").option("encoding", "UTF-8")\
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)

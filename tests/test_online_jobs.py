@@ -210,4 +210,4 @@ def test_classification_metrics_on_made_up_pairs(spark):
 def test_markdown_to_html(spark):
     md = "# 标题\n\n## 小节 <b>\n- 项 & 目\n正文\n  \n"
     out = spark.createDataFrame([(md,)], "m string").select(reports.markdown_to_html(F.col("m"))).first()[0]
-    assert out == "<h1>标题</h1>\n<h2>小节 &lt;b&gt;</h2>\n<li>项 &amp; 目</li>\n<p>正文</p>"
+    assert out == "<h1>标题</h1>\n<h2>小节 &lt;b&gt;</h2>\n<ul>\n<li>项 &amp; 目</li>\n</ul>\n<p>正文</p>"
