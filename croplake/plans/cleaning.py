@@ -55,8 +55,12 @@ def survivors(raw: DataFrame, table: str) -> DataFrame:
 # ---------------------------------------------------------------- sensor
 
 def tag_sensor(raw: DataFrame) -> DataFrame:
-    """Sensor survivors with parsed time, outlier flag, bounded values and reason."""
-    s = survivors(raw, "sensor_raw")
+    """One row per sensor record_id, checked."""
+    return check_sensor(survivors(raw, "sensor_raw"))
+
+
+def check_sensor(s: DataFrame) -> DataFrame:
+    """Parsed and bounded values of sensor rows, and the first rule that drops a row."""
     lo, hi = params.SENSOR_BOUNDS["soil_moisture"]
     t = strict_time("collect_time")
     s = s.withColumns({
@@ -85,7 +89,12 @@ def dwd_sensor_from_tagged(tagged: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- weather
 
 def tag_weather(raw: DataFrame) -> DataFrame:
-    s = survivors(raw, "weather_raw")
+    """One row per weather record_id, checked."""
+    return check_weather(survivors(raw, "weather_raw"))
+
+
+def check_weather(s: DataFrame) -> DataFrame:
+    """Parsed and bounded values of weather rows, and the first rule that drops a row."""
     rlo, rhi = params.RAINFALL_BOUNDS
     s = s.withColumn("obs_time", strict_time("obs_time"))
     return s.withColumns({
@@ -122,7 +131,12 @@ def dwd_weather_from_tagged(tagged: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- scout
 
 def tag_scout(raw: DataFrame) -> DataFrame:
-    s = survivors(raw, "scout_raw")
+    """One row per scout record_id, checked."""
+    return check_scout(survivors(raw, "scout_raw"))
+
+
+def check_scout(s: DataFrame) -> DataFrame:
+    """Parsed and bounded values of scout rows, and the first rule that drops a row."""
     lo, hi = params.INCIDENCE_BOUNDS
     s = s.withColumn("scout_time", strict_time("scout_time"))
     return s.withColumns({
@@ -144,7 +158,12 @@ def dwd_scout_from_tagged(tagged: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- yield
 
 def tag_yield(raw: DataFrame) -> DataFrame:
-    s = survivors(raw, "yield_plot_raw")
+    """One row per yield record_id, checked."""
+    return check_yield(survivors(raw, "yield_plot_raw"))
+
+
+def check_yield(s: DataFrame) -> DataFrame:
+    """Parsed and bounded values of yield rows, and the first rule that drops a row."""
     ylo, yhi = params.YIELD_OPEN_BOUNDS
     llo, lhi = params.LOSS_BOUNDS
     y, loss = F.col("actual_yield_kg_per_mu"), F.col("loss_rate")
@@ -163,15 +182,16 @@ def dwd_yield_from_tagged(tagged: DataFrame) -> DataFrame:
 @dataclass(frozen=True)
 class Cleaner:
     table: str
+    check: callable
     tag: callable
     finish: callable
 
 
 CLEANERS = {
-    "sensor_raw": Cleaner("sensor_raw", tag_sensor, dwd_sensor_from_tagged),
-    "weather_raw": Cleaner("weather_raw", tag_weather, dwd_weather_from_tagged),
-    "scout_raw": Cleaner("scout_raw", tag_scout, dwd_scout_from_tagged),
-    "yield_plot_raw": Cleaner("yield_plot_raw", tag_yield, dwd_yield_from_tagged),
+    "sensor_raw": Cleaner("sensor_raw", check_sensor, tag_sensor, dwd_sensor_from_tagged),
+    "weather_raw": Cleaner("weather_raw", check_weather, tag_weather, dwd_weather_from_tagged),
+    "scout_raw": Cleaner("scout_raw", check_scout, tag_scout, dwd_scout_from_tagged),
+    "yield_plot_raw": Cleaner("yield_plot_raw", check_yield, tag_yield, dwd_yield_from_tagged),
 }
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from croplake import params
+from croplake.functions.scores import online_level
+from croplake.operators.latest import latest_per_key
 from croplake.plans.dashboard import latest_town_weather
 from croplake.sources.tables import Tables
 
@@ -70,12 +72,10 @@ def dispatch_queue(farms: DataFrame, town_weather: DataFrame, tasks: DataFrame,
 
 
 def daily_dispatch(spark: SparkSession, root: str, max_tasks: int = 12,
-                   run_date: str | None = None, dry_run: bool = True) -> DataFrame:
-    """The dispatch queue with the task action per farm (dry run: nothing written)."""
+                   run_date: str | None = None) -> DataFrame:
+    """The dispatch queue with the task action per farm. ``apply.run_dispatch`` also writes the tasks."""
     t = Tables(spark, root)
     q = dispatch_queue(t.farms, t.town_weather, t.inspection_tasks, max_tasks, run_date)
-    if not dry_run:
-        raise ValueError("a dispatch that writes tasks runs through croplake.plans.apply.run_dispatch")
     return q.drop("humidity")
 
 
@@ -149,6 +149,26 @@ def alerts_marked_in_progress(alerts: DataFrame, run_ts: str) -> DataFrame:
     })
 
 
+def new_alerts(farms: DataFrame, predictions: DataFrame, alerts: DataFrame) -> DataFrame:
+    """An alert for every known farm whose newest prediction is of high or mid risk and that has no alert since then."""
+    newest = latest_per_key(predictions, "farm_id", ["prediction_date", "id"], ["risk_score"]).withColumn(
+        "risk_level", online_level("risk_score"))
+    alerted = alerts.groupBy("farm_id").agg(F.max("created_at").alias("_alerted"))
+    due = (newest.filter(F.col("risk_level") != params.LOW).join(alerted, "farm_id", "left")
+           .filter(F.col("_alerted").isNull() | (F.col("_alerted") < F.col("prediction_date"))))
+    return due.join(farms.select("farm_id", "name", "town", "crop"), "farm_id").select(
+        "farm_id", "prediction_date", "risk_score", "risk_level",
+        F.concat("crop", F.lit("病虫害"), "risk_level", F.lit("风险预警")).alias("title"),
+        F.format_string("%s的地块“%s”最新预测风险为%.1f分", "town", "name", "risk_score").alias("trigger_reason"),
+        F.lit("农技站").alias("owner"), F.lit(params.STATUS_PENDING).alias("status"))
+
+
+def alerts_from_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts to raise from the newest predictions."""
+    t = Tables(spark, root)
+    return new_alerts(t.farms, t.risk_predictions, t.alerts)
+
+
 def sorted_tasks(tasks: DataFrame, farms: DataFrame, status: str | None = None,
                  priority: str | None = None, limit: int = 300) -> DataFrame:
     t = tasks.join(farms.select("farm_id"), "farm_id", "left_semi")

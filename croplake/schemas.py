@@ -85,6 +85,15 @@ FARM_IMPORT = ddl(
     " crop string, area_mu string, lat string, lng string, owner string"
 )
 
+IMPORT_LINES = ddl(
+    "file_name string, uploaded_at timestamp, line_no int, dataset string, town string,"
+    " record_date string, temperature string, humidity string, rainfall string, wind_speed string,"
+    " sunshine_hours string, weather_type string, farm_id bigint, crop string, report_date string,"
+    " disease_name string, severity string, affected_area_mu string, confidence string,"
+    " source string, status string, year string, season string, yield_kg_per_mu string,"
+    " predicted_yield_kg_per_mu string, loss_rate string, line string"
+)
+
 KNOWLEDGE_DOCS = ddl(
     "id bigint, source string, title string, content string, indexed_at timestamp"
 )
@@ -102,6 +111,7 @@ TABLES: dict[str, T.StructType] = {
     "alerts": ALERTS,
     "inspection_tasks": INSPECTION_TASKS,
     "farm_import": FARM_IMPORT,
+    "import_lines": IMPORT_LINES,
     "knowledge_docs": KNOWLEDGE_DOCS,
     "questions": QUESTIONS,
 }

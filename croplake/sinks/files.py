@@ -23,7 +23,7 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
-def write_csv_single(df: DataFrame, path: str, bom: bool = False) -> None:
+def write_csv_single(df: DataFrame, path: str, bom: bool = False, **options: str) -> None:
     """One headed UTF-8 CSV file for a small result table.
 
     ``coalesce(1)`` is used only for result tables whose size is bounded (a
@@ -35,4 +35,4 @@ def write_csv_single(df: DataFrame, path: str, bom: bool = False) -> None:
         first = df.columns[0]
         out = df.withColumnRenamed(first, "﻿" + first)
     out.coalesce(1).write.mode("overwrite").option("header", "true").option("encoding", "UTF-8")\
-        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **options).csv(path)

@@ -13,11 +13,12 @@ def test_dispatch_rerun_creates_no_second_task(spark, data_dir, tmp_path, scale)
     root, out = f"{data_dir}/{scale}", str(tmp_path)
     first = apply.run_dispatch(spark, root, out, "2025-10-01", "2025-10-01 08:00:00").first()
     second = apply.run_dispatch(spark, root, out, "2025-10-01", "2025-10-01 09:00:00").first()
-    assert second["new_tasks"] == 0
-    assert second["existing_tasks"] == first["queue"] == second["queue"]
-    if first["new_tasks"]:
+    assert second["generated_task_count"] == 0
+    assert second["existing_task_count"] == first["queue_count"] == second["queue_count"]
+    assert len(first["tasks"]) == first["generated_task_count"]
+    if first["generated_task_count"]:
         appended = spark.read.parquet(f"{out}/inspection_tasks_appended")
-        assert appended.count() == first["new_tasks"]
+        assert appended.count() == first["generated_task_count"]
         assert appended.filter(~F.col("title").startswith("智能调度：")).count() == 0
         base_ids = spark.read.parquet(f"{root}/inspection_tasks.parquet").select("id")
         assert appended.join(base_ids, "id").count() == 0
@@ -58,12 +59,12 @@ def test_dispatch_appends_then_finds_its_tasks(spark, data_dir, tmp_path):
         spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
     spark.read.parquet(f"{src}/inspection_tasks.parquet").limit(0).write.parquet(f"{root}/inspection_tasks.parquet")
     first = apply.run_dispatch(spark, root, out, "2025-10-01", "2025-10-01 08:00:00").first()
-    assert first["new_tasks"] == first["queue"] > 0
+    assert first["generated_task_count"] == first["queue_count"] > 0
     second = apply.run_dispatch(spark, root, out, "2025-10-01", "2025-10-01 09:00:00").first()
-    assert (second["new_tasks"], second["existing_tasks"]) == (0, first["queue"])
+    assert (second["generated_task_count"], second["existing_task_count"]) == (0, first["queue_count"])
     appended = spark.read.parquet(f"{out}/inspection_tasks_appended")
-    assert appended.count() == first["queue"]
-    assert appended.select("id").distinct().count() == first["queue"]
+    assert appended.count() == first["queue_count"]
+    assert appended.select("id").distinct().count() == first["queue_count"]
     assert {r[0] for r in appended.select("status").distinct().collect()} == {"待处理"}
 
 
