@@ -72,10 +72,24 @@ def test_model_training_saves_and_logs(spark, data_dir, tmp_path):
     from pyspark.ml import PipelineModel
     out = str(tmp_path)
     results = apply.run_model_training(spark, f"{data_dir}/sf0.01", out, "2025-10-01 08:00:00")
-    assert {r["model"] for r in results.collect()} == {"risk", "yield"}
-    log = spark.read.parquet(f"{out}/model_metrics")
-    assert log.count() == 8 and {r[0] for r in log.select("metric").distinct().collect()} == \
-        {"mae", "rmse", "r2", "test_rows"}
+    got = {(r["model_name"], r["metric_name"]): r["metric_value"] for r in results.collect()}
+    assert len(got) == 8 and got["anomaly_detector", "anomaly_rate"] == pytest.approx(0.035, abs=0.005)
+    for model in ("risk_model", "yield_forecast"):
+        assert got[model, "rmse"] >= got[model, "mae"] >= 0 and got[model, "r2"] <= 1
+    assert spark.read.parquet(f"{out}/model_metrics").count() == 8
+    grouped = {r["model"]: len(r["metrics"]) for r in apply.metrics_by_model(spark, "", out).collect()}
+    assert grouped == {"anomaly_detector": 2, "risk_model": 3, "yield_forecast": 3}
     model = PipelineModel.load(f"{out}/risk_model")
     frame = spark.read.parquet(f"{out}/risk_feature_importance")
     assert frame.count() == 5 and model.stages
+
+
+def test_scores_of_other_runs_keep_their_ids(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.01"
+    farms = spark.read.parquet(f"{root}/farms.parquet").count()
+    for day in ("2025-10-01", "2025-10-02", "2025-10-02"):
+        apply.write_heuristic_predictions(spark, root, scratch, day)
+    apply.write_model_predictions(spark, root, scratch, "2025-10-02")
+    stored = spark.read.parquet(f"{scratch}/risk_predictions_scored")
+    assert stored.count() == stored.select("id").distinct().count() == 3 * farms
+    assert stored.join(spark.read.parquet(f"{root}/risk_predictions.parquet"), "id").count() == 0
