@@ -3,11 +3,12 @@
 Texts are counted (words, symbols, repeated lines and word windows). A document
 fails the base rule if it is short or mostly repetition. Beyond that, each rule
 has a score and rejects documents above a cutoff. Cutoffs are learned per stratum
-(such as a language) from labelled documents: going from the loosest cutoff to
-stricter ones, a cutoff is accepted while an exact binomial test shows that it
-rejects less than the allowed share of good documents; the first failure ends the
-walk, so no further correction is needed along it. Over strata and rules the error
-level is divided (Bonferroni). A stratum with few labels keeps its documents.
+(such as a language) from labelled documents: all rules are tightened together, step by
+step, in an order set by other documents than those that test it. A step is accepted while
+an exact binomial test shows that all rules together reject less than the allowed share of
+good documents; the first failure ends the walk, so no further correction is needed along
+it. Over strata the error level is divided (Bonferroni). A stratum with few labels (under
+about 200 good ones with four strata) keeps its documents.
 """
 
 from __future__ import annotations
@@ -120,41 +121,72 @@ def surely_below(k: int, n: int, share: float, level: float) -> bool:
     return total <= level
 
 
+def cutoff_steps(bad: np.ndarray, n_bad: np.ndarray, good: np.ndarray, n_good: np.ndarray) -> list[tuple[int, int]]:
+    """(rule, cutoff) in the order in which to tighten the rules, as indexes.
+
+    ``bad`` and ``good`` have the levels of documents, a column per rule; a cutoff rejects
+    the levels above its index. First come the steps that reject most further bad documents for
+    each good one, then those that reject fewest good ones; of equal steps the loosest.
+    """
+    size, rules = len(CUTOFFS), bad.shape[1]
+    now, steps = np.full(rules, size), []
+
+    def further(levels: np.ndarray, n: np.ndarray) -> np.ndarray:
+        left = (levels <= now).all(axis=1)
+        counts = [np.bincount(levels[left, r], n[left], size + 1)[::-1].cumsum()[::-1][1:] for r in range(rules)]
+        return np.array(counts)
+
+    while now.any():
+        more_bad, more_good = further(bad, n_bad), further(good, n_good)
+        open_ = np.arange(size) < now[:, None]
+        gain = np.where(open_, more_bad / (1 + more_good), -1)
+        if gain.max() <= 0:
+            next_ = np.arange(size) == now[:, None] - 1
+            gain = np.where(next_, -more_good, -np.inf)
+        rule, cutoff = max(np.argwhere(gain == gain.max()).tolist(), key=lambda x: x[1])
+        now[rule] = cutoff
+        steps.append((rule, cutoff))
+    return steps
+
+
 def learn_cutoffs(counts: DataFrame, labels: DataFrame, stratum: str = "stratum",
                   false_rejection: float = FALSE_REJECTION, error_level: float = ERROR_LEVEL) -> DataFrame:
-    """(stratum, rule, cutoff, n_good, n_rejected): the strictest proven cutoff per stratum and rule.
+    """(stratum, rule, cutoff, n_good, n_rejected): the strictest proven cutoffs per stratum.
 
     ``counts`` has doc_id, the stratum and COUNTS; ``labels`` has doc_id and
     quality (1: good). A document with several labels is good if all say so. Only
-    good documents that pass the base rule count. In each stratum all rules
-    together reject less than ``false_rejection`` of them, in all strata at once,
+    documents that pass the base rule count. In each stratum all rules
+    together reject less than ``false_rejection`` of the good ones, in all strata at once,
     except with probability ``error_level``. Rules without a proven cutoff are left out.
+    n_good, n_rejected: good documents of the stratum's test, and those that all its rules reject.
     """
-    good = labels.groupBy("doc_id").agg(F.min("quality").alias("_q")).where("_q = 1").select("doc_id")
+    # Bad documents and a quarter of the good ones set the order of the steps; the other good ones test them.
+    part = F.when(F.col("_q") != 1, 0).when(F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0, 1).otherwise(2)
+    known = labels.groupBy("doc_id").agg(F.min("quality").alias("_q")).where("_q IS NOT NULL").select("doc_id", part.alias("part"))
     grid = ", ".join(f"{c}D" for c in CUTOFFS)
-    levels = F.explode(F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.expr(f"size(filter(array({grid}), c -> {score} > c))").alias("level"))
-        for rule, score in SCORES.items()]))
+    levels = [F.expr(f"size(filter(array({grid}), c -> {score} > c))").alias(rule) for rule, score in SCORES.items()]
     seen = materialize(
-        counts.where(~base_failed()).join(good, "doc_id").select(F.col(stratum).alias("stratum"), levels.alias("_x"))
-        .groupBy("stratum", "_x.rule", "_x.level").agg(F.count(F.lit(1)).alias("n")), "rule-levels")
-    strata = max(1, seen.select("stratum").distinct().count())
-    level, share = error_level / strata / len(SCORES), false_rejection / len(SCORES)
+        counts.where(~base_failed()).join(known, "doc_id").select(F.col(stratum).alias("stratum"), "part", *levels)
+        .groupBy("stratum", "part", *SCORES).agg(F.count(F.lit(1)).alias("n")), "rule-levels")
+    level = error_level / max(1, seen.where("part > 0").select("stratum").distinct().count())
 
     def choose(group: pd.DataFrame) -> pd.DataFrame:
-        above = np.zeros(len(CUTOFFS) + 1, dtype=np.int64)
-        np.add.at(above, group["level"].to_numpy(), group["n"].to_numpy())
-        above = above[::-1].cumsum()[::-1]
-        found = None
-        for i in reversed(range(len(CUTOFFS))):
-            if not surely_below(int(above[i + 1]), int(above[0]), share, level):
-                break
-            found = i
-        rows = [] if found is None else [
-            (group["stratum"].iloc[0], group["rule"].iloc[0], CUTOFFS[found], int(above[0]), int(above[found + 1]))]
+        parts = [group[group["part"] == i] for i in range(3)]
+        (bad, n_bad), (pilot, n_pilot), (good, n_good) = ((p[list(SCORES)].to_numpy(np.int64), p["n"].to_numpy(np.int64)) for p in parts)
+        total, rejected = int(n_good.sum()), 0
+        now = np.full(len(SCORES), len(CUTOFFS))
+        if surely_below(0, total, false_rejection, level):
+            for rule, cutoff in cutoff_steps(bad, n_bad, pilot, n_pilot):
+                tried = now.copy()
+                tried[rule] = cutoff
+                more = int(n_good[(good > tried).any(axis=1)].sum())
+                if not surely_below(more, total, false_rejection, level):
+                    break
+                now, rejected = tried, more
+        rows = [(group["stratum"].iloc[0], rule, CUTOFFS[i], total, rejected) for rule, i in zip(SCORES, now) if i < len(CUTOFFS)]
         return pd.DataFrame(rows, columns=["stratum", "rule", "cutoff", "n_good", "n_rejected"])
 
-    return materialize(seen.groupBy("stratum", "rule").applyInPandas(
+    return materialize(seen.groupBy("stratum").applyInPandas(
         choose, "stratum string, rule string, cutoff double, n_good long, n_rejected long"), "cutoffs")
 
 

@@ -55,6 +55,15 @@ def test_cutoffs_reject_bad_documents_and_few_good_ones(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in found.items() if r.kept}
 
 
+def test_small_strata_learn_rules_too(spark):
+    """300 made-up documents in each language suffice to reject the bad ones."""
+    rows, labels = made_documents(720)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_words string, lang string, kept boolean")
+    found = {r.doc_id: r.kept for r in quality.rate_documents(docs, spark.createDataFrame(labels, "doc_id long, quality int")).collect()}
+    assert not any(found[i] for i in range(0, 720, 6))
+    assert sum(not found[i] for i in range(720) if i % 6) < quality.FALSE_REJECTION * 600
+
+
 def test_without_labels_only_the_base_rule_rejects(spark):
     rows, _ = made_documents(30)
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_words string, lang string, kept boolean")
