@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from croplake.functions.columns import plain_decimal
 from croplake.plans.imports import sensor_records_append, trim_all
 from croplake.session import new_run_dir
-from croplake.sinks.files import write_csv_single
+from croplake.sinks.files import write_csv_parts
 from croplake.sources.tables import Tables
 
 REASONS_SHOWN = 20
@@ -135,16 +135,15 @@ def download_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def dataset_export_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Writes each dataset as one headed CSV file below ``out``; returns header and rows written of each.
+    """Writes each dataset as a folder of headed CSV files below ``out``; returns header and rows written of each.
 
-    A download is one file, so its last step is one task, which only passes rows on
-    to the file; everything before runs in many. ``out`` defaults to a new folder
+    All of them grow with the records kept, so many tasks write them. ``out`` defaults to a new folder
     below the shared one.
     """
     out = out or new_run_dir(spark, "downloads")
     written = []
     for name, rows in download_datasets(spark, root).items():
         seen = Observation(name)
-        write_csv_single(rows.repartition(1).observe(seen, F.count(F.lit(1)).alias("rows")), f"{out}/{name}", bom=True, escape='"')
+        write_csv_parts(rows.observe(seen, F.count(F.lit(1)).alias("rows")), f"{out}/{name}", bom=True, escape='"')
         written.append((name, ",".join(rows.columns), seen.get["rows"]))
     return spark.createDataFrame(written, "dataset string, header string, row_count bigint")

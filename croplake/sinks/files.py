@@ -30,9 +30,14 @@ def write_csv_single(df: DataFrame, path: str, bom: bool = False, **options: str
     few thousand rows at most); with ``bom`` the file starts with a byte-order
     mark (carried in the first header name) for spreadsheet tools.
     """
+    write_csv_parts(df.coalesce(1), path, bom, **options)
+
+
+def write_csv_parts(df: DataFrame, path: str, bom: bool = False, **options: str) -> None:
+    """A folder of UTF-8 CSV files, each with a header, written by as many tasks as ``df`` has."""
     out = df
     if bom:
         first = df.columns[0]
         out = df.withColumnRenamed(first, "﻿" + first)
-    out.coalesce(1).write.mode("overwrite").option("header", "true").option("encoding", "UTF-8")\
+    out.write.mode("overwrite").option("header", "true").option("encoding", "UTF-8")\
         .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **options).csv(path)

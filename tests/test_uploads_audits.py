@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 import pandas as pd
 import pytest
@@ -66,6 +67,14 @@ def test_downloads_read_back(spark, data_dir, scratch):
         assert rows.exceptAll(back).count() == 0
 
 
+def test_downloads_are_written_by_many_tasks(spark, scratch, monkeypatch):
+    rows = spark.range(1000).repartitionByRange(4, "id")
+    monkeypatch.setattr(uploads, "download_datasets", lambda *_: {"sensor_records": rows})
+    assert uploads.dataset_export_run(spark, "", scratch).first()["row_count"] == 1000
+    files = glob.glob(f"{scratch}/sensor_records/*.csv")
+    assert len(files) == 4 and len({open(f, encoding="utf-8").readline() for f in files}) == 1
+
+
 def test_new_alerts_are_raised_once(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.1"
     new = apply.run_new_alerts(spark, root, scratch, "2099-01-01 00:00:00")
