@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from croplake.llm import (
-    decontaminate, html, language_model, packing, passages, pii, quality, simhash, tokens, warc,
+    byte_codec, collocations, decontaminate, filter_audit, html, language_model, packing, passages, pii, quality, simhash, tokens, warc,
 )
 from croplake.sources.tables import table_path
 
@@ -69,3 +69,21 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of documents that earlier documents have as well."""
     return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document, and the bytes they decode to, as digests."""
+    ids = byte_codec.encode(_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "ids")
+    return byte_codec.decode(ids).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each text filter removes, in every order of the filters, per language."""
+    return filter_audit.audit(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
