@@ -78,6 +78,17 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def store_by_key(df: DataFrame, label: str, key: str, buckets: int) -> str:
+    """Write ``df`` below the shared folder as a table in ``buckets`` parts by ``key``; returns its name.
+
+    Spark groups and joins such tables by that key without a shuffle, also a union of tables with equally
+    many buckets. The caller drops the table, which leaves its files to be expired with the folder.
+    """
+    name = f"{label.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
+    df.write.bucketBy(buckets, key).option("path", new_run_dir(df.sparkSession, f"bucketed-{label}")).saveAsTable(name)
+    return name
+
+
 TARGET_SHUFFLE_BYTES = 256 * 1024 * 1024
 
 
