@@ -4,19 +4,21 @@ The documents are dealt into shards that are scanned one after the other, over a
 words are counted from the start. A phrase joins the count as soon as both phrases one
 word shorter (without its last, and without its first word) have reached the threshold in the
 shards seen so far, so phrases of different lengths are counted in the same scan. It leaves
-after one full cycle, when every shard has counted it once. Scans end when no
-shard has phrases left to count. A phrase that reaches the threshold is always counted in full, since its
-parts occur at least as often.
-
-Which phrases have reached the threshold is sent to the tasks as a Bloom filter of fixed
-size. What it lets through by mistake is counted as well, in full, and changes no result. A
-shard keeps the filters of its last scan: what those let through has been counted there.
+after one full cycle, when every shard has counted it once. A phrase that reaches the threshold is
+always counted in full, since its parts occur at least as often.
+
+Phrases are counted by 64-bit keys, in tables that are stored by key, so that adding up the shards
+takes no shuffle. Which phrases have reached the threshold is sent to the tasks as a Bloom filter of
+fixed size. A shard keeps the filter of its last scan: what that let through has been counted
+there. A last scan reads the texts of the phrases found and counts them by text, so phrases that the
+filter lets through by mistake, or that share a key, change no result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from croplake.llm import words as W
-from croplake.session import materialize, new_run_dir
+from croplake.session import materialize, store_by_key
 
 MIN_COUNT = 10
 MAX_WORDS = 3
@@ -41,18 +43,15 @@ CHUNK_BYTES = 1 << 22
 
 _BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 _GAP = np.isin(np.arange(256), [0x20, 0x09])
-_COUNTS = "lang string, words int, phrase string, key long, n long"
 
 
 class PhraseFilter:
     """Phrases that have reached the threshold, by key; may hold a few others."""
 
-    def __init__(self, bits: np.ndarray | None = None):
+    def __init__(self, bits: np.ndarray):
         self.bits = bits
 
     def has(self, keys: np.ndarray) -> np.ndarray:
-        if self.bits is None:
-            return np.zeros(len(keys), dtype=bool)
         found = np.ones(len(keys), dtype=bool)
         for place in _places(keys, len(self.bits) * 64):
             found &= (self.bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
@@ -82,117 +81,143 @@ def _runs(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[tuple[in
         at = to
 
 
-def _count_run(data: np.ndarray, offsets: np.ndarray, text_lang: np.ndarray, langs: pa.Array, lang_keys: np.ndarray,
-               now: list[PhraseFilter], before: list[PhraseFilter], first_scan: bool) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases in ``data`` that are active now and were not in the last scan."""
+class Run(NamedTuple):
+    """Words of some texts. grams: for phrases of 1, 2, ... words, (number of the first word, key) of each."""
+
+    start: np.ndarray
+    end: np.ndarray
+    lang: np.ndarray
+    letters: np.ndarray
+    grams: list[tuple[np.ndarray, np.ndarray]]
+
+
+def _read_run(data: np.ndarray, offsets: np.ndarray, text_lang: np.ndarray, lang_keys: np.ndarray, max_words: int) -> Run:
+    """``offsets`` are where texts begin, ``text_lang`` their languages. letters: the bytes of all words."""
     data = W._LOWER[data]
     inside = ~(_BREAK | _GAP)[data]
-    starts = np.zeros(len(data) + 1, dtype=bool)
-    starts[offsets[(offsets >= 0) & (offsets <= len(data))]] = True
+    texts = np.zeros(len(data) + 1, dtype=bool)
+    texts[offsets[(offsets >= 0) & (offsets <= len(data))]] = True
     begins, ends = inside.copy(), inside.copy()
-    begins[1:] &= ~inside[:-1] | starts[1:-1]
-    ends[:-1] &= ~inside[1:] | starts[1:-1]
+    begins[1:] &= ~inside[:-1] | texts[1:-1]
+    ends[:-1] &= ~inside[1:] | texts[1:-1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    if not len(start):
-        return
-    broken = starts[:-1].copy()
-    broken[1:] |= _BREAK[data[:-1]]
-    piece = np.cumsum(broken)[start]
+    pieces = texts[:-1]
+    pieces[1:] |= _BREAK[data[:-1]]
+    words = W.Words(start, end, np.cumsum(pieces)[start], W.range_hashes(data, start, end))
     lang = text_lang[np.searchsorted(offsets, start, side="right") - 1]
-    words = W.Words(start, end, piece, W.range_hashes(data, start, end))
-
-    # The words again, with one space after each: there, phrases are plain byte ranges.
-    length = end - start
-    new_end = np.cumsum(length + 1) - 1
-    new_start = new_end - length
-    spaced = np.full(int(new_end[-1]) + 1, 32, dtype=np.uint8)
-    spaced[np.arange(int(length.sum())) + np.repeat(np.arange(len(start)), length)] = data[inside]
-
-    parts_at = parts_key = None
-    for n in range(1, len(now) + 2):
-        at, grams = W.gram_hashes(words, n)
-        key = W.mix(grams ^ lang_keys[lang[at]])
-        if n == 1:
-            active = np.full(len(at), first_scan)
-        else:
-            # A phrase's parts start at its first and second word.
-            a = np.searchsorted(parts_at, at)
-            left, right = parts_key[a], parts_key[a + 1]
-            active = now[n - 2].has(left) & now[n - 2].has(right)
-            active &= ~(before[n - 2].has(left) & before[n - 2].has(right))
-        parts_at, parts_key = at, key
-        at, key = at[active], key[active]
-        if not len(at):
-            continue
-        key, first, count = np.unique(key, return_index=True, return_counts=True)
-        at = at[first]
-        low, high = new_start[at], new_end[at + n - 1]
-        out = np.concatenate([[0], np.cumsum(high - low)])
-        chars = spaced[np.arange(int(out[-1])) + np.repeat(low - out[:-1], high - low)]
-        phrase = pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(out.astype(np.int32)), pa.py_buffer(chars)])
-        yield pa.RecordBatch.from_arrays(
-            [langs.take(pa.array(lang[at])), pa.array(np.full(len(at), n, np.int32)), phrase, pa.array(key.view(np.int64)), pa.array(count.astype(np.int64))],
-            ["lang", "words", "phrase", "key", "n"])
-
-
-def _counter(now: Broadcast, before: Broadcast, first_scan: bool):
-    """A function over batches of (lang, text) that counts phrases; see :func:`_count_run`."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = batch.column("lang").dictionary_encode()
-            lang = codes.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-            for names in W.text_chunks(codes.dictionary, 1 << 62):
-                lang_keys = W.range_hashes(names.data, names.offsets[:-1], names.offsets[1:])
-            for texts in W.text_chunks(batch.column("text"), CHUNK_BYTES):
-                for low, high in _runs(texts.data, texts.offsets, CHUNK_BYTES):
-                    yield from _count_run(texts.data[low:high], texts.offsets - low, lang[texts.first:], codes.dictionary, lang_keys,
-                                          now.value, before.value, first_scan)
-    return run
-
-
-def _reached(counts: DataFrame, min_count: int, size: int) -> PhraseFilter:
-    """A filter with every key of ``counts`` (key, n) that reaches the threshold."""
-    keys = counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    grams = [(at, W.mix(key ^ lang_keys[lang[at]])) for at, key in (W.gram_hashes(words, n) for n in range(1, max_words + 1))]
+    return Run(start, end, lang, data[inside], grams)
+
+
+def _active(run: Run, known: PhraseFilter) -> list[np.ndarray]:
+    """For two words and more, which phrases have both parts in ``known``."""
+    out = []
+    for (parts_at, parts_key), (at, _) in zip(run.grams, run.grams[1:]):
+        # The parts start at the phrase's first and second word.
+        has, first = known.has(parts_key), np.searchsorted(parts_at, at)
+        out.append(has[first] & has[first + 1])
+    return out
+
+
+def _key_counts(run: Run, now: PhraseFilter, before: PhraseFilter, first_scan: bool) -> pa.RecordBatch:
+    """(key, n) of the phrases that are active now and were not in the shard's last scan."""
+    fresh = [x & ~y for x, y in zip(_active(run, now), _active(run, before))]
+    keys = np.concatenate([run.grams[0][1][:None if first_scan else 0], *[key[x] for (_, key), x in zip(run.grams[1:], fresh)]])
+    keys, n = np.unique(keys, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
+
+
+def _text_counts(run: Run, known: PhraseFilter, langs: pa.Array) -> Iterator[pa.RecordBatch]:
+    """(lang, words, phrase, n) of the known phrases; without words and phrase, the number of all words."""
+    names = ["lang", "words", "phrase", "n"]
+    lang, n = np.unique(run.lang, return_counts=True)
+    yield pa.RecordBatch.from_arrays([langs.take(pa.array(lang)), pa.nulls(len(n), pa.int32()), pa.nulls(len(n), pa.string()), pa.array(n)], names)
+    # The words with one space after each: there, phrases are plain byte ranges.
+    length = run.end - run.start
+    end = np.cumsum(length + 1) - 1
+    start = end - length
+    spaced = np.full(len(run.letters) + len(length), 32, dtype=np.uint8)
+    spaced[np.arange(len(run.letters)) + np.repeat(np.arange(len(length)), length)] = run.letters
+    for words, (at, key) in enumerate(run.grams, 1):
+        has = known.has(key)
+        _, first, n = np.unique(key[has], return_index=True, return_counts=True)
+        at = at[has][first]
+        low, size = start[at], end[at + words - 1] - start[at]
+        out = np.concatenate([[0], np.cumsum(size)])
+        letters = spaced[np.arange(out[-1]) + np.repeat(low - out[:-1], size)]
+        phrases = pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(out.astype(np.int32)), pa.py_buffer(letters)])
+        yield pa.RecordBatch.from_arrays([langs.take(pa.array(run.lang[at])), pa.array(np.full(len(at), words, np.int32)), phrases, pa.array(n)], names)
+
+
+def _read_runs(batch: pa.RecordBatch, max_words: int) -> Iterator[tuple[Run, pa.Array]]:
+    """The texts of a batch (lang, text) in runs of bounded size, and its languages."""
+    codes = batch.column("lang").dictionary_encode()
+    lang = codes.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+    for names in W.text_chunks(codes.dictionary, 1 << 62):
+        lang_keys = W.range_hashes(names.data, names.offsets[:-1], names.offsets[1:])
+    for texts in W.text_chunks(batch.column("text"), CHUNK_BYTES):
+        for low, high in _runs(texts.data, texts.offsets, CHUNK_BYTES):
+            yield _read_run(texts.data[low:high], texts.offsets - low, lang[texts.first:], lang_keys, max_words), codes.dictionary
+
+
+def _newly_reached(counts: list[DataFrame], min_count: int, size: int) -> np.ndarray:
+    """Filter bits of the keys that reach the threshold with the last table of (key, n) in ``counts``."""
+    tables = [c.withColumn("last", F.lit(int(c is counts[-1]))) for c in counts]
+    keys = reduce(DataFrame.unionAll, tables).groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("last")).alias("new")).where(
+        (F.col("n") >= min_count) & (F.col("n") - F.col("new") < min_count))
     places = F.array(F.col("key").bitwiseAND(F.lit(size - 1)), F.shiftrightunsigned("key", 64 - size.bit_length() + 1))
     cells = keys.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 6).alias("cell")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(place & 63 AS int))")).alias("bits")).toArrow()
     bits = np.zeros(size // 64, dtype=np.uint64)
     bits[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
-    return PhraseFilter(bits)
-
+    return bits
 
-def _dealt(docs: DataFrame, shards: int) -> DataFrame:
-    """``docs`` stored with a column ``shard``; each shard can be read alone and has equally many rows."""
-    path = new_run_dir(docs.sparkSession, "shards")
-    docs.withColumn("shard", F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int")).write.partitionBy("shard").parquet(path)
-    return docs.sparkSession.read.schema("lang string, text string, shard int").parquet(path)
 
+def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, shards: int, filter_bits: int) -> Broadcast:
+    """A filter of all phrases found ``min_count`` times or more in a language; ``docs`` has lang and text."""
+    spark = docs.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS,
-                  shards: int = SHARDS, filter_bits: int = FILTER_BITS) -> DataFrame:
-    """(lang, words, phrase, n) of all words, and of all longer phrases found ``min_count`` times or more in a language.
+    def counter(now: Broadcast, before: Broadcast, first_scan: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part, _ in _read_runs(batch, max_words):
+                    yield _key_counts(part, now.value, before.value, first_scan)
+        return run
 
-    ``docs`` has lang and text. Longer phrases below the threshold may be among the rows as well.
-    """
-    spark = docs.sparkSession
-    docs = _dealt(docs, shards)
-    now = spark.sparkContext.broadcast([PhraseFilter()] * (max_words - 1))
-    last = [now] * shards
-    counts: list[DataFrame] = []
+    now = spark.sparkContext.broadcast(PhraseFilter(np.zeros(filter_bits // 64, dtype=np.uint64)))
+    last, names = [now] * shards, []
     # Words are complete after one cycle, phrases of n words after n cycles at most.
     for step in range(max_words * shards):
         shard = step % shards
         if step >= shards and last[shard] is now:
             continue
-        rows = docs.where(F.col("shard") == shard).select("lang", "text").mapInArrow(_counter(now, last[shard], step < shards), _COUNTS)
-        counts.append(materialize(rows.groupBy("lang", "words", "phrase", "key").agg(F.sum("n").alias("n")), "phrase-counts"))
+        rows = docs.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == shard).mapInArrow(counter(now, last[shard], step < shards), "key long, n long")
+        names.append(store_by_key(rows.groupBy("key").agg(F.sum("n").alias("n")), "phrase-keys", "key", buckets))
         last[shard] = now
-        found = reduce(DataFrame.unionAll, counts)
-        filters = [_reached(found.where(F.col("words") == n), min_count, filter_bits) if step < n * shards else now.value[n - 1]
-                   for n in range(1, max_words)]
-        if any(a.bits is None or (a.bits != b.bits).any() for a, b in zip(now.value, filters)):
-            now = spark.sparkContext.broadcast(filters)
-    return reduce(DataFrame.unionAll, counts).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+        bits = _newly_reached([spark.table(name) for name in names], min_count, filter_bits)
+        if bits.any():
+            now = spark.sparkContext.broadcast(PhraseFilter(now.value.bits | bits))
+    for name in names:
+        spark.sql(f"DROP TABLE {name}")
+    return now
+
+
+def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS,
+                  shards: int = SHARDS, filter_bits: int = FILTER_BITS) -> DataFrame:
+    """(lang, words, phrase, n) of all phrases found ``min_count`` times or more in a language.
+
+    ``docs`` has lang and text. Rows without words and phrase have the number of all words in a language.
+    """
+    known = frequent_phrases(docs, min_count, max_words, shards, filter_bits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, langs in _read_runs(batch, max_words):
+                yield from _text_counts(part, known.value, langs)
+
+    return docs.mapInArrow(run, "lang string, words int, phrase string, n long").groupBy("lang", "words", "phrase").agg(
+        F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= min_count))
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT,
@@ -208,8 +233,8 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_co
     """
     counts = materialize(count_phrases(docs.select(
         F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text")), min_count, max_words, shards, filter_bits), "phrases")
-    total = counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    often = counts.where(F.col("n") >= min_count)
+    total = counts.where("phrase IS NULL").select("lang", "n")
+    often = counts.where("phrase IS NOT NULL")
     candidates = often.where("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"), F.split("phrase", " ").alias("w"))
 
     inner = F.expr("flatten(transform(sequence(2, words - 1), k -> transform(sequence(1, words - k + 1), i -> array_join(slice(w, i, k), ' '))))")

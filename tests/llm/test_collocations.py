@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
-from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -65,11 +64,12 @@ def test_texts_cut_into_runs(monkeypatch):
     rows = made_rows(60)
     batch = pa.RecordBatch.from_pydict({"lang": ["und" if r[2] is None else r[2] for r in rows], "text": [r[1] for r in rows]})
     everything = collocations.PhraseFilter(np.full(4, -1, np.int64).view(np.uint64))
-    now, before = (SimpleNamespace(value=[f, f]) for f in (everything, collocations.PhraseFilter()))
     found: dict[str, Counter] = {}
-    for part in collocations._counter(now, before, True)([batch]):
-        for row in part.to_pylist():
-            found.setdefault(row["lang"], Counter())[row["phrase"]] += row["n"]
+    for run, langs in collocations._read_runs(batch, 3):
+        for part in collocations._text_counts(run, everything, langs):
+            for row in part.to_pylist():
+                found.setdefault(row["lang"], Counter())[row["phrase"]] += row["n"]
+    assert all(counts.pop(None) == sum(n for p, n in counts.items() if " " not in p) for counts in found.values())
     assert found == {lang: counts for lang, counts in slow_counts(rows).items() if counts}
 
 
