@@ -85,7 +85,7 @@ def store_by_key(df: DataFrame, label: str, key: str, buckets: int) -> str:
     many buckets. The caller drops the table, which leaves its files to be expired with the folder.
     """
     name = f"{label.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
-    df.write.bucketBy(buckets, key).option("path", new_run_dir(df.sparkSession, f"bucketed-{label}")).saveAsTable(name)
+    df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", new_run_dir(df.sparkSession, f"bucketed-{label}")).saveAsTable(name)
     return name
 
 
