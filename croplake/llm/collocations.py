@@ -36,10 +36,11 @@ TOP = 2000
 COVERED_PERCENT = 50
 SCALE = 1_000_000
 
-SHARDS = 4
+SHARDS = 3
 #: Bits of a filter: 4 MB, however many phrases it holds. A fuller one lets more rare phrases be counted.
 FILTER_BITS = 1 << 25
 CHUNK_BYTES = 1 << 22
+COUNTED_AT_ONCE = 1 << 22
 
 _BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 _GAP = np.isin(np.arange(256), [0x20, 0x09])
@@ -119,12 +120,22 @@ def _active(run: Run, known: PhraseFilter) -> list[np.ndarray]:
     return out
 
 
-def _key_counts(run: Run, now: PhraseFilter, before: PhraseFilter, first_scan: bool) -> pa.RecordBatch:
+def _key_counts(runs: Iterator[Run], now: PhraseFilter, before: PhraseFilter, first_scan: bool) -> Iterator[pa.RecordBatch]:
     """(key, n) of the phrases that are active now and were not in the shard's last scan."""
-    fresh = [x & ~y for x, y in zip(_active(run, now), _active(run, before))]
-    keys = np.concatenate([run.grams[0][1][:None if first_scan else 0], *[key[x] for (_, key), x in zip(run.grams[1:], fresh)]])
-    keys, n = np.unique(keys, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
+    waiting: list[np.ndarray] = []
+
+    def counted() -> pa.RecordBatch:
+        keys, n = np.unique(np.concatenate(waiting), return_counts=True)
+        waiting.clear()
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
+
+    for run in runs:
+        fresh = [x & ~y for x, y in zip(_active(run, now), _active(run, before))]
+        waiting += [run.grams[0][1][:None if first_scan else 0], *[key[x] for (_, key), x in zip(run.grams[1:], fresh)]]
+        if sum(map(len, waiting)) > COUNTED_AT_ONCE:
+            yield counted()
+    if waiting:
+        yield counted()
 
 
 def _text_counts(run: Run, known: PhraseFilter, langs: pa.Array) -> Iterator[pa.RecordBatch]:
@@ -160,10 +171,9 @@ def _read_runs(batch: pa.RecordBatch, max_words: int) -> Iterator[tuple[Run, pa.
             yield _read_run(texts.data[low:high], texts.offsets - low, lang[texts.first:], lang_keys, max_words), codes.dictionary
 
 
-def _newly_reached(counts: list[DataFrame], min_count: int, size: int) -> np.ndarray:
-    """Filter bits of the keys that reach the threshold with the last table of (key, n) in ``counts``."""
-    tables = [c.withColumn("last", F.lit(int(c is counts[-1]))) for c in counts]
-    keys = reduce(DataFrame.unionAll, tables).groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("last")).alias("new")).where(
+def _newly_reached(counts: DataFrame, first_step: int, min_count: int, size: int) -> np.ndarray:
+    """Filter bits of the keys that reach the threshold in ``first_step`` or later; ``counts`` has key, n and step."""
+    keys = counts.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("step") >= first_step, F.col("n")).otherwise(0)).alias("new")).where(
         (F.col("n") >= min_count) & (F.col("n") - F.col("new") < min_count))
     places = F.array(F.col("key").bitwiseAND(F.lit(size - 1)), F.shiftrightunsigned("key", 64 - size.bit_length() + 1))
     cells = keys.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 6).alias("cell")).agg(
@@ -180,24 +190,27 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, shards: in
 
     def counter(now: Broadcast, before: Broadcast, first_scan: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part, _ in _read_runs(batch, max_words):
-                    yield _key_counts(part, now.value, before.value, first_scan)
+            runs = (part for batch in batches for part, _ in _read_runs(batch, max_words))
+            return _key_counts(runs, now.value, before.value, first_scan)
         return run
 
+    def with_reached(known: Broadcast, first_step: int) -> Broadcast:
+        bits = _newly_reached(reduce(DataFrame.unionAll, map(spark.table, names)), first_step, min_count, filter_bits)
+        return spark.sparkContext.broadcast(PhraseFilter(known.value.bits | bits)) if bits.any() else known
+
     now = spark.sparkContext.broadcast(PhraseFilter(np.zeros(filter_bits // 64, dtype=np.uint64)))
     last, names = [now] * shards, []
     # Words are complete after one cycle, phrases of n words after n cycles at most.
     for step in range(max_words * shards):
         shard = step % shards
-        if step >= shards and last[shard] is now:
-            continue
-        rows = docs.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == shard).mapInArrow(counter(now, last[shard], step < shards), "key long, n long")
-        names.append(store_by_key(rows.groupBy("key").agg(F.sum("n").alias("n")), "phrase-keys", "key", buckets))
-        last[shard] = now
-        bits = _newly_reached([spark.table(name) for name in names], min_count, filter_bits)
-        if bits.any():
-            now = spark.sparkContext.broadcast(PhraseFilter(now.value.bits | bits))
+        if step < shards or last[shard] is not now:
+            rows = docs.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == shard).mapInArrow(counter(now, last[shard], step < shards), "key long, n long")
+            names.append(store_by_key(rows.withColumn("step", F.lit(step)), "phrase-keys", "key", buckets))
+            last[shard] = now
+            # The longest phrases are part of no other: they can wait until the end.
+            if step < (max_words - 1) * shards:
+                now = with_reached(now, step)
+    now = with_reached(now, (max_words - 1) * shards)
     for name in names:
         spark.sql(f"DROP TABLE {name}")
     return now
