@@ -78,14 +78,19 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def store_by_key(df: DataFrame, label: str, key: str, buckets: int) -> str:
-    """Write ``df`` below the shared folder as a table in ``buckets`` parts by ``key``; returns its name.
+def store_by_key(df: DataFrame, key: str, buckets: int, label: str = "", table: str | None = None) -> str:
+    """Write ``df`` below the shared folder as a table in ``buckets`` parts by ``key``; returns the table's name.
 
-    Spark groups and joins such tables by that key without a shuffle, also a union of tables with equally
-    many buckets. The caller drops the table, which leaves its files to be expired with the folder.
+    With ``table``, the rows are added to that one instead. Spark groups such a table by its key, and joins it
+    by the key with another of equally many parts, without a shuffle. The caller drops the table, which
+    leaves its files to be expired with the folder.
     """
+    rows = df.repartition(buckets, key).write.bucketBy(buckets, key)
+    if table:
+        rows.mode("append").saveAsTable(table)
+        return table
     name = f"{label.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
-    df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", new_run_dir(df.sparkSession, f"bucketed-{label}")).saveAsTable(name)
+    rows.option("path", new_run_dir(df.sparkSession, f"by-key-{label}")).saveAsTable(name)
     return name
 
 
