@@ -7,7 +7,7 @@ shards seen so far, so phrases of different lengths are counted in the same scan
 after one full cycle, when every shard has counted it once. A phrase that reaches the threshold is
 always counted in full, since its parts occur at least as often.
 
-Phrases are counted by 64-bit keys, in tables that are stored by key, so that adding up the shards
+Phrases are counted by 64-bit keys, in a table that is stored by key, so that adding up the shards
 takes no shuffle. Which phrases have reached the threshold is sent to the tasks as a Bloom filter of
 fixed size. A shard keeps the filter of its last scan: what that let through has been counted
 there. A last scan reads the texts of the phrases found and counts them by text, so phrases that the
@@ -17,7 +17,6 @@ filter lets through by mistake, or that share a key, change no result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -171,8 +170,13 @@ def _read_runs(batch: pa.RecordBatch, max_words: int) -> Iterator[tuple[Run, pa.
             yield _read_run(texts.data[low:high], texts.offsets - low, lang[texts.first:], lang_keys, max_words), codes.dictionary
 
 
-def _newly_reached(counts: DataFrame, first_step: int, min_count: int, size: int) -> np.ndarray:
-    """Filter bits of the keys that reach the threshold in ``first_step`` or later; ``counts`` has key, n and step."""
+def _newly_reached(counts: DataFrame, first_step: int, few: bool, min_count: int, size: int) -> np.ndarray:
+    """Filter bits of the keys that reach the threshold in ``first_step`` or later; ``counts`` has key, n and step.
+
+    few: only a small part of all keys was counted since, so the others are left out before they are added up.
+    """
+    if few:
+        counts = counts.join(counts.where(F.col("step") >= first_step).select("key").hint("shuffle_hash"), "key", "left_semi")
     keys = counts.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("step") >= first_step, F.col("n")).otherwise(0)).alias("new")).where(
         (F.col("n") >= min_count) & (F.col("n") - F.col("new") < min_count))
     places = F.array(F.col("key").bitwiseAND(F.lit(size - 1)), F.shiftrightunsigned("key", 64 - size.bit_length() + 1))
@@ -195,24 +199,23 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, shards: in
         return run
 
     def with_reached(known: Broadcast, first_step: int) -> Broadcast:
-        bits = _newly_reached(reduce(DataFrame.unionAll, map(spark.table, names)), first_step, min_count, filter_bits)
+        bits = _newly_reached(spark.table(table), first_step, first_step > shards, min_count, filter_bits)
         return spark.sparkContext.broadcast(PhraseFilter(known.value.bits | bits)) if bits.any() else known
 
     now = spark.sparkContext.broadcast(PhraseFilter(np.zeros(filter_bits // 64, dtype=np.uint64)))
-    last, names = [now] * shards, []
+    last, table = [now] * shards, None
     # Words are complete after one cycle, phrases of n words after n cycles at most.
     for step in range(max_words * shards):
         shard = step % shards
         if step < shards or last[shard] is not now:
             rows = docs.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == shard).mapInArrow(counter(now, last[shard], step < shards), "key long, n long")
-            names.append(store_by_key(rows.withColumn("step", F.lit(step)), "phrase-keys", "key", buckets))
+            table = store_by_key(rows.withColumn("step", F.lit(step)), "key", buckets, "phrase-keys", table)
             last[shard] = now
             # The longest phrases are part of no other: they can wait until the end.
             if step < (max_words - 1) * shards:
                 now = with_reached(now, step)
     now = with_reached(now, (max_words - 1) * shards)
-    for name in names:
-        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"DROP TABLE {table}")
     return now
 
 
