@@ -7,7 +7,7 @@ shards seen so far, so phrases of different lengths are counted in the same scan
 after one full cycle, when every shard has counted it once. A phrase that reaches the threshold is
 always counted in full, since its parts occur at least as often.
 
-Phrases are counted by 64-bit keys, in a table that is stored by key, so that adding up the shards
+Phrases are counted by keys of 48 bits, in a table that is stored by key, so that adding up the shards
 takes no shuffle. Which phrases have reached the threshold is sent to the tasks as a Bloom filter of
 fixed size. A shard keeps the filter of its last scan: what that let through has been counted
 there. A last scan reads the texts of the phrases found and counts them by text, so phrases that the
@@ -36,10 +36,11 @@ COVERED_PERCENT = 50
 SCALE = 1_000_000
 
 SHARDS = 3
-#: Bits of a filter: 4 MB, however many phrases it holds. A fuller one lets more rare phrases be counted.
-FILTER_BITS = 1 << 25
+#: Bits of a filter: 8 MB, however many phrases it holds. A fuller one lets more rare phrases be counted.
+FILTER_BITS = 1 << 26
 CHUNK_BYTES = 1 << 22
 COUNTED_AT_ONCE = 1 << 22
+KEY_BITS = 48
 
 _BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 _GAP = np.isin(np.arange(256), [0x20, 0x09])
@@ -50,9 +51,12 @@ class PhraseFilter:
 
     def __init__(self, bits: np.ndarray):
         self.bits = bits
+        self._empty = not bits.any()
 
     def has(self, keys: np.ndarray) -> np.ndarray:
-        found = np.ones(len(keys), dtype=bool)
+        found = np.full(len(keys), not self._empty)
+        if self._empty:
+            return found
         for place in _places(keys, len(self.bits) * 64):
             found &= (self.bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
         return found
@@ -60,7 +64,7 @@ class PhraseFilter:
 
 def _places(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The two bits of a key in a filter of ``size`` bits, a power of two."""
-    return keys & np.uint64(size - 1), keys >> np.uint64(64 - size.bit_length() + 1)
+    return keys & np.uint64(size - 1), keys >> np.uint64(KEY_BITS - size.bit_length() + 1)
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
@@ -105,7 +109,7 @@ def _read_run(data: np.ndarray, offsets: np.ndarray, text_lang: np.ndarray, lang
     pieces[1:] |= _BREAK[data[:-1]]
     words = W.Words(start, end, np.cumsum(pieces)[start], W.range_hashes(data, start, end))
     lang = text_lang[np.searchsorted(offsets, start, side="right") - 1]
-    grams = [(at, W.mix(key ^ lang_keys[lang[at]])) for at, key in (W.gram_hashes(words, n) for n in range(1, max_words + 1))]
+    grams = [(at, W.mix(key ^ lang_keys[lang[at]]) >> np.uint64(64 - KEY_BITS)) for at, key in (W.gram_hashes(words, n) for n in range(1, max_words + 1))]
     return Run(start, end, lang, data[inside], grams)
 
 
@@ -138,25 +142,25 @@ def _key_counts(runs: Iterator[Run], now: PhraseFilter, before: PhraseFilter, fi
 
 
 def _text_counts(run: Run, known: PhraseFilter, langs: pa.Array) -> Iterator[pa.RecordBatch]:
-    """(lang, words, phrase, n) of the known phrases; without words and phrase, the number of all words."""
-    names = ["lang", "words", "phrase", "n"]
+    """(lang, phrase, n) of the known phrases; without a phrase, the number of all words."""
+    names = ["lang", "phrase", "n"]
     lang, n = np.unique(run.lang, return_counts=True)
-    yield pa.RecordBatch.from_arrays([langs.take(pa.array(lang)), pa.nulls(len(n), pa.int32()), pa.nulls(len(n), pa.string()), pa.array(n)], names)
+    yield pa.RecordBatch.from_arrays([langs.take(pa.array(lang)), pa.nulls(len(n), pa.string()), pa.array(n)], names)
     # The words with one space after each: there, phrases are plain byte ranges.
     length = run.end - run.start
     end = np.cumsum(length + 1) - 1
     start = end - length
     spaced = np.full(len(run.letters) + len(length), 32, dtype=np.uint8)
     spaced[np.arange(len(run.letters)) + np.repeat(np.arange(len(length)), length)] = run.letters
-    for words, (at, key) in enumerate(run.grams, 1):
-        has = known.has(key)
+    for words, ((at, key), has) in enumerate(zip(run.grams, [True, *_active(run, known)]), 1):
+        has = has & known.has(key)
         _, first, n = np.unique(key[has], return_index=True, return_counts=True)
         at = at[has][first]
         low, size = start[at], end[at + words - 1] - start[at]
         out = np.concatenate([[0], np.cumsum(size)])
         letters = spaced[np.arange(out[-1]) + np.repeat(low - out[:-1], size)]
         phrases = pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(out.astype(np.int32)), pa.py_buffer(letters)])
-        yield pa.RecordBatch.from_arrays([langs.take(pa.array(run.lang[at])), pa.array(np.full(len(at), words, np.int32)), phrases, pa.array(n)], names)
+        yield pa.RecordBatch.from_arrays([langs.take(pa.array(run.lang[at])), phrases, pa.array(n)], names)
 
 
 def _read_runs(batch: pa.RecordBatch, max_words: int) -> Iterator[tuple[Run, pa.Array]]:
@@ -179,7 +183,7 @@ def _newly_reached(counts: DataFrame, first_step: int, few: bool, min_count: int
         counts = counts.join(counts.where(F.col("step") >= first_step).select("key").hint("shuffle_hash"), "key", "left_semi")
     keys = counts.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("step") >= first_step, F.col("n")).otherwise(0)).alias("new")).where(
         (F.col("n") >= min_count) & (F.col("n") - F.col("new") < min_count))
-    places = F.array(F.col("key").bitwiseAND(F.lit(size - 1)), F.shiftrightunsigned("key", 64 - size.bit_length() + 1))
+    places = F.array(F.col("key").bitwiseAND(F.lit(size - 1)), F.shiftright("key", KEY_BITS - size.bit_length() + 1))
     cells = keys.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 6).alias("cell")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(place & 63 AS int))")).alias("bits")).toArrow()
     bits = np.zeros(size // 64, dtype=np.uint64)
@@ -221,9 +225,9 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, shards: in
 
 def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS,
                   shards: int = SHARDS, filter_bits: int = FILTER_BITS) -> DataFrame:
-    """(lang, words, phrase, n) of all phrases found ``min_count`` times or more in a language.
+    """(lang, phrase, n, words) of all phrases found ``min_count`` times or more in a language.
 
-    ``docs`` has lang and text. Rows without words and phrase have the number of all words in a language.
+    ``docs`` has lang and text. Rows without a phrase have the number of all words in a language.
     """
     known = frequent_phrases(docs, min_count, max_words, shards, filter_bits)
 
@@ -232,8 +236,8 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
             for part, langs in _read_runs(batch, max_words):
                 yield from _text_counts(part, known.value, langs)
 
-    return docs.mapInArrow(run, "lang string, words int, phrase string, n long").groupBy("lang", "words", "phrase").agg(
-        F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= min_count))
+    return docs.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(
+        F.col("phrase").isNull() | (F.col("n") >= min_count)).withColumn("words", F.size(F.split("phrase", " ")))
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT,
