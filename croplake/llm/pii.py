@@ -9,6 +9,8 @@ identifiers form a graph, scored in a few rounds. All of it is DataFrame code.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +30,30 @@ PATTERNS = {
 CANDIDATE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
 MIN_DIGITS = 5
 
+#: Bits of the filter that picks the texts to join with contextual finds.
+MARKS = 1 << 20
+
 ROUNDS = 3
 MIN_SEEDS = 5
 TRUST = 0.9
 OTHER = "id"
 
-_SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
+_SPAN = "struct<start:int,end:int,value:string,before:string>"
+BLOCK = 250
+
+
+def before_each(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each of some integers (0 or more), all those before it merged, by sum or greatest value; 0 for the first.
+
+    Works in blocks, so the time grows little faster than the array. (Gathering the results in one aggregate
+    copies all of them at each step.)
+    """
+    def merged(items: Column) -> Column:
+        return F.aggregate(items, F.lit(0), merge)
+
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int")), lambda b: F.slice(values, b * BLOCK + 1, F.lit(BLOCK)))
+    return let(blocks, lambda all_: let(F.transform(all_, merged), lambda ends: F.flatten(F.transform(all_, lambda block, b: let(
+        merged(F.slice(ends, F.lit(1), b)), lambda base: F.transform(block, lambda _, i: merge(base, merged(F.slice(block, F.lit(1), i)))))))))
 
 
 def places(text: Column, pattern: str, context: bool = False) -> Column:
@@ -42,23 +62,20 @@ def places(text: Column, pattern: str, context: bool = False) -> Column:
     Their places follow from the lengths of the matches and of the text between them.
     before: with ``context``, the last word in front, in lower case.
     """
-    none = F.array().cast(_SPANS)
+    none = F.array().cast(f"array<{_SPAN}>")
 
     def gap(x: Column) -> Column:
         word = F.lower(F.regexp_extract(F.right(x, F.lit(80)), r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1)) if context else F.lit("")
         return F.struct(F.length(x).alias("n"), word.alias("before"))
 
     def spans(found: Column, gaps: Column) -> Column:
-        start = F.struct(F.lit(0).alias("i"), F.lit(0).alias("at"), none.alias("out"))
+        lengths = F.transform(found, lambda value, i: F.get(gaps, i)["n"] + F.length(value))
 
-        def step(state: Column, value: Column) -> Column:
-            g = F.get(gaps, state["i"])
-            begin = state["at"] + g["n"]
-            end = begin + F.length(value)
-            return F.struct((state["i"] + 1).alias("i"), end.alias("at"), F.concat(state["out"], F.array(F.struct(
-                begin.alias("start"), end.alias("end"), value.alias("value"), g["before"].alias("before")))).alias("out"))
+        def span(value: Column, i: Column, before: Column) -> Column:
+            return let(F.get(gaps, i), lambda g: let(F.get(before, i) + g["n"], lambda begin: F.struct(
+                begin.alias("start"), (begin + F.length(value)).alias("end"), value.alias("value"), g["before"].alias("before"))))
 
-        return F.aggregate(found, start, step, lambda s: s["out"])
+        return let(let(lengths, lambda n: before_each(n, lambda x, y: x + y)), lambda before: F.transform(found, lambda value, i: span(value, i, before)))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m: F.when(F.size(m) > 0, let(
         F.transform(F.split(text, pattern, -1), gap), lambda g: spans(m, g))).otherwise(none))
@@ -106,9 +123,9 @@ def _identifiers(text: Column) -> Column:
         F.contains(s["value"], F.lit("@")) | (F.length(F.regexp_replace(s["value"], "[^0-9]", "")) >= MIN_DIGITS)))
 
 
-def scan(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+def scan(docs: DataFrame, doc_id: str | None, text: str) -> DataFrame:
     """(doc_id, digest, base, candidates) per row; candidates know whether a base span touches them."""
-    found = docs.select(F.col(doc_id).alias("doc_id"), F.md5(text).alias("digest"), F.coalesce(text, F.lit("")).alias("text"))
+    found = docs.select((F.col(doc_id) if doc_id else F.lit(None)).alias("doc_id"), F.md5(text).alias("digest"), F.coalesce(text, F.lit("")).alias("text"))
     found = materialize(found.select("doc_id", "digest", base_spans(F.col("text")).alias("base"),
                                      _identifiers(F.col("text")).alias("found")), "personal-data")
     return found.select("doc_id", "digest", "base", F.transform("found", lambda c: F.struct(
@@ -158,30 +175,53 @@ def span_list(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _marks(digests: DataFrame) -> Column:
+    """A condition on the column ``digest`` that holds for all of ``digests``, and for few others while these are few.
+
+    One bit of MARKS is set for each.
+    """
+    place = F.pmod(F.xxhash64("digest"), F.lit(MARKS)).cast("int")
+    set_ = digests.groupBy(F.shiftright(place, 6).cast("long").alias("id")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)))).alias("bits"))
+    cells = digests.sparkSession.range(MARKS // 64).join(set_, "id", "left").agg(
+        F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")))).alias("cells"))
+    bits = cells.select(F.col("cells.bits")).scalar()
+    return F.getbit(F.get(bits, F.shiftright(place, 6)), place.bitwiseAND(F.lit(63))) == 1
+
+
+def _hidden(text: Column, spans: Column) -> Column:
+    """The text with each span replaced by its kind; overlapping spans become one, named for the first."""
+    names = F.array(*[F.lit(f"<{k.upper()}>") for k in (*KINDS, OTHER)])
+
+    def pieces(ends: Column) -> Column:
+        return F.transform(spans, lambda s, i: let(F.get(ends, i), lambda at: F.when(s["start"] >= at, F.concat(
+            F.substring(text, at + 1, s["start"] - at), F.get(names, s["kind"]))).otherwise("")))
+
+    ends = let(F.transform(spans, lambda s: s["end"]), lambda e: before_each(e, lambda x, y: F.greatest(x, y)))
+    rest = F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(text))
+    return F.when(F.size(spans) == 0, text).otherwise(F.concat(F.array_join(let(ends, pieces), ""), rest))
+
+
 def without_personal_data(docs: DataFrame, text: str = "text", n_chars: str | None = None) -> DataFrame:
     """``docs`` with every span replaced by its kind in angle brackets; ``n_chars`` is set to the new length.
 
-    Overlapping spans become one, named for the first.
+    Overlapping spans become one, named for the first. Null texts and their ``n_chars`` stay as they are, as do
+    texts without personal data; repeated rows stay repeated. An empty table gives an empty table.
+
+    Fixed patterns are replaced where the text is. Only texts that may have contextual finds meet these in a join.
     """
-    scanned = scan(docs, text, text).drop("doc_id")
-    more = discover(scanned)
-    found = scanned.where("size(base) > 0").select("digest", "base").dropDuplicates(["digest"]).join(more, "digest", "full").select(
-        "digest", F.array_sort(F.concat(F.coalesce("base", F.array().cast(_BASE)), F.coalesce("more", F.array().cast(_BASE)))).alias("spans"))
-    found = materialize(found, "personal-spans")
-    names = F.array(*[F.lit(f"<{k.upper()}>") for k in (*KINDS, OTHER)])
-    old = F.col(f"_row.{text}")
-
-    def step(state: Column, s: Column) -> Column:
-        begin = F.greatest(s["start"], state["at"])
-        piece = F.when(s["start"] >= state["at"], F.concat(
-            F.substring(old, state["at"] + 1, begin - state["at"]), F.get(names, s["kind"]))).otherwise("")
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], F.array(piece)).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    new = F.when(F.col("spans").isNull(), old).otherwise(F.aggregate("spans", start, step, lambda s: F.concat(
-        F.array_join(s["out"], ""), F.substring(old, s["at"] + 1, F.length(old)))))
-    rows = docs.select(F.struct("*").alias("_row"), F.md5(text).alias("digest")).join(found, "digest", "left").withColumn("_text", new)
-    changed = {text: F.col("_text"), **({n_chars: F.length("_text").cast("long")} if n_chars else {})}
-    return rows.select(*[
-        F.when(F.col("spans").isNull(), F.col(f"_row.`{c}`")).otherwise(changed[c]).alias(c) if c in changed else F.col(f"_row.`{c}`").alias(c)
-        for c in docs.columns])
+    more = materialize(discover(scan(docs, None, text)), "contextual-identifiers")
+    rows = docs.select(F.struct("*").alias("_row"), F.md5(text).alias("digest"))
+    marked = F.coalesce(_marks(more), F.lit(False))
+    old, none = F.col(f"_row.`{text}`"), F.array().cast(_BASE)
+
+    def changed(part: DataFrame, found: Column) -> DataFrame:
+        new = let(F.array_sort(F.concat(base_spans(old), found)), lambda spans: _hidden(old, spans))
+        return part.select("_row", F.when(old.isNotNull(), new).alias("_text"))
+
+    result = changed(rows.where(~marked), none).unionAll(
+        changed(rows.where(marked).join(more, "digest", "left"), F.coalesce("more", none)))
+    values = {text: F.col("_text")}
+    if n_chars:
+        same = F.col("_text").eqNullSafe(old)
+        values[n_chars] = F.when(same, F.col(f"_row.`{n_chars}`")).otherwise(F.length("_text").cast("long"))
+    return result.select(*[values.get(c, F.col(f"_row.`{c}`")).alias(c) for c in docs.columns])

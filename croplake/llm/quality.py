@@ -14,13 +14,13 @@ about 200 good ones with four strata) keeps its documents.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from croplake.llm import words as W
 from croplake.session import materialize
@@ -86,18 +86,17 @@ def count_texts(texts: W.Texts) -> np.ndarray:
         np.bincount(words.text[repeated], minlength=n), per_text((data >= 65) & (data <= 90)), per_text(data == 33)])
 
 
-def with_counts(docs: DataFrame, text: str) -> DataFrame:
-    """The columns of ``docs`` but ``text``, and COUNTS. A null text counts as empty."""
-    keep = [c for c in docs.columns if c != text]
-    schema = docs.select(*keep, *[F.lit(0).cast("long").alias(c) for c in COUNTS]).schema
+@F.arrow_udf(returnType=StructType([StructField(c, LongType()) for c in COUNTS]))
+def text_counts(texts: pa.Array) -> pa.Array:
+    """COUNTS of each text. A null text counts as empty."""
+    parts = [count_texts(x) for x in W.text_chunks(texts)] or [np.zeros((len(COUNTS), 0), np.int64)]
+    return pa.StructArray.from_arrays(list(map(pa.array, np.concatenate(parts, axis=1).astype(np.int64))), list(COUNTS))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [count_texts(x) for x in W.text_chunks(batch.column(text))] or [np.zeros((len(COUNTS), 0), np.int64)]
-            counts = np.concatenate(parts, axis=1).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *map(pa.array, counts)], [*keep, *COUNTS])
 
-    return docs.select(*keep, text).mapInArrow(run, schema)
+def with_counts(docs: DataFrame, text: str) -> DataFrame:
+    """The columns of ``docs`` but ``text``, and COUNTS. Only the texts leave the JVM."""
+    keep = [c for c in docs.columns if c != text]
+    return docs.select(*keep, text_counts(text).alias("_counts")).select(*keep, "_counts.*")
 
 
 def base_failed() -> Column:
@@ -215,8 +214,11 @@ def rate_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", stratum: str = "lang") -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with all their columns."""
+    """The rows of ``docs`` that the rules keep, with all their columns.
+
+    Null and empty texts go; repeated rows stay or go together. An empty table gives an empty table.
+    """
     parts = [F.col(doc_id).alias("doc_id"), F.col(stratum).cast("string").alias("stratum"), F.col(text).alias("text")]
     cutoffs = learn_cutoffs(with_counts(docs.select(*parts), "text"), labels)
-    rows = with_counts(docs.select(F.struct("*").alias("_row"), *parts), "text")
-    return with_verdicts(rows, cutoffs).where("kept").select("_row.*")
+    rows = docs.select(F.struct("*").alias("_row"), F.col(stratum).cast("string").alias("stratum"), text_counts(text).alias("_counts"))
+    return with_verdicts(rows.select("_row", "stratum", "_counts.*"), cutoffs).where("kept").select("_row.*")

@@ -59,3 +59,10 @@ def test_contexts_lead_to_unseen_identifiers(spark):
     assert all(r.n_chars == len(r.text) for r in hidden if r.text) and {r.doc_id: r.text for r in hidden}[3].startswith("write to <EMAIL> or, ")
     assert len(hidden) == len(rows)
     assert pii.personal_data(docs.limit(0)).count() == 0
+
+
+def test_many_numbers_in_one_text(spark):
+    """A text with a hundred thousand numbers takes seconds."""
+    text = " ".join(map(str, range(100_000))) + " ann@mail.example.com"
+    found = pii.personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [tuple(s) for s in found.base] == [(len(text) - 20, 0, len(text))]
