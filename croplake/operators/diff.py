@@ -1,7 +1,9 @@
 """Compare two keyed tables field by field.
 
-Rows are matched by key with a full outer join (never by position), so the
-comparison is one shuffle on the key whatever the table sizes. Each issue is
+Both tables are first summed up: the keys fall into groups, and each side adds up a
+hash of every row per group. Only rows of groups whose sums differ are matched, by
+key with a full outer join (never by position), so two nearly equal tables are compared
+without shuffling them. Each issue is
 one output row: a key missing on one side, a field whose values differ (a
 numeric field beyond a tolerance, a text field by equality, one NULL side
 always counting as a difference), and a row-count line when counts differ.
@@ -11,20 +13,49 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from croplake.session import materialize
+
 ISSUE_COLUMNS = ["issue", "field", "left_value", "right_value"]
 
 
+#: Groups of keys that are compared by their sums; their number is fixed, so they can be sent to all tasks.
+GROUPS = 1 << 16
+
+
+def _group(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(GROUPS)).cast("int")
+
+
+def group_sums(rows: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """(group, rows, total): the number of rows per group of keys, and the sum of their hashes."""
+    return rows.groupBy(_group(key).alias("group")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(key, *fields).cast("decimal(20,0)")).alias("total"))
+
+
+def changed_groups(left: DataFrame, right: DataFrame) -> DataFrame:
+    """(group) in which two tables of group sums differ."""
+    return left.join(right.toDF("group", "_rows", "_total"), "group", "full_outer").where(
+        ~(F.col("rows").eqNullSafe(F.col("_rows")) & F.col("total").eqNullSafe(F.col("_total")))).select("group")
+
+
 def table_diff(left: DataFrame, right: DataFrame, key: str, numeric: Sequence[str] = (),
                text: Sequence[str] = (), tol: float = 0.02) -> DataFrame:
+    """One row per issue: key, issue, field, left_value, right_value. Best given stored tables, as each is read twice."""
     fields = list(numeric) + list(text)
-    l_ = left.select(F.col(key).alias("_k"), F.lit(True).alias("_l"),
+    sums = [materialize(group_sums(side, key, fields), "group-sums") for side in (left, right)]
+    changed = F.broadcast(changed_groups(*sums))
+
+    def part(side: DataFrame) -> DataFrame:
+        return side.join(changed, _group(key) == F.col("group"), "left_semi")
+
+    l_ = part(left).select(F.col(key).alias("_k"), F.lit(True).alias("_l"),
                      *[F.col(c).alias(f"l_{c}") for c in fields])
-    r_ = right.select(F.col(key).alias("_kr"), F.lit(True).alias("_r"),
+    r_ = part(right).select(F.col(key).alias("_kr"), F.lit(True).alias("_r"),
                       *[F.col(c).alias(f"r_{c}") for c in fields])
-    j = l_.join(r_, F.col("_k") == F.col("_kr"), "full_outer").select(
+    j = l_.join(r_, F.col("_k").eqNullSafe(F.col("_kr")), "full_outer").select(
         F.coalesce("_k", "_kr").alias(key), "_l", "_r", *[f"l_{c}" for c in fields],
         *[f"r_{c}" for c in fields])
 
@@ -50,8 +81,8 @@ def table_diff(left: DataFrame, right: DataFrame, key: str, numeric: Sequence[st
     missing = j.filter(F.col("_l").isNull() | F.col("_r").isNull()).select(
         key, F.when(F.col("_r").isNull(), F.lit("missing_right")).otherwise(F.lit("missing_left"))
         .alias("issue"), null_s.alias("field"), null_s.alias("left_value"), null_s.alias("right_value"))
-    counts = left.agg(F.count(F.lit(1)).alias("_nl")).select(
-        "_nl", right.agg(F.count(F.lit(1))).scalar().alias("_nr"))
+    n_left, n_right = (F.coalesce(F.sum("rows"), F.lit(0)) for _ in sums)
+    counts = sums[0].agg(n_left.alias("_nl")).select("_nl", sums[1].agg(n_right).scalar().alias("_nr"))
     count_row = counts.filter(F.col("_nl") != F.col("_nr")).select(
         F.lit(None).cast(left.schema[key].dataType).alias(key), F.lit("row_count").alias("issue"),
         null_s.alias("field"), F.col("_nl").cast("string").alias("left_value"),

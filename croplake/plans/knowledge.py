@@ -3,19 +3,24 @@
 The term index is a long table (doc, term, weight) built with group-bys, so it
 scales with the corpus; a query's score with a document is the sum over the
 terms they share (an equi-join on term), never a dense matrix or a
-question x document product. Only documents sharing a term with a question are
-scored; the zero-score places of a short result list are filled from the
-first documents by source, which are the only zero-score documents that can
-rank there.
+question x document product. Only documents that can reach the first places
+are scored (see operators/best_matches.py); the zero-score places of a short result
+list are filled from the first documents by source, which are the only zero-score
+documents that can rank there. Chinese questions, which share words but rarely
+whole clauses with a text, are searched by neighbouring characters instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from croplake import params
+from croplake.operators.best_matches import best_matches
 from croplake.operators.latest import last_n_per_key
+from croplake.session import materialize
 from croplake.sources.tables import Tables
 
 # A token is a maximal run of Unicode letters, digits or underscore (a run of
@@ -71,11 +76,26 @@ def knowledge_docs_load(spark: SparkSession, root: str) -> DataFrame:
     return docs_loaded(Tables(spark, root).knowledge_docs)
 
 
-def term_counts(df: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, term, tf) for the words and word pairs of a text column."""
-    toks = df.select(key, tokens(F.coalesce(F.col(text), F.lit(""))).alias("_tok"))
-    return (toks.select(key, F.explode(with_pairs(F.col("_tok"))).alias("term"))
-            .groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf")))
+def word_terms(texts: DataFrame, key: str) -> DataFrame:
+    """(key, term) for each word and word pair; ``texts`` has the key and ``_text``."""
+    toks = texts.select(key, tokens(F.col("_text")).alias("_tok"))
+    return toks.select(key, F.explode(with_pairs(F.col("_tok"))).alias("term"))
+
+
+def character_terms(texts: DataFrame, key: str) -> DataFrame:
+    """(key, term) for each two and three neighbouring characters within a word."""
+    words = texts.select(key, F.explode(tokens(F.col("_text"))).alias("_word"))
+    chars = words.select(key, F.regexp_extract_all("_word", F.lit("(?s)."), F.lit(0)).alias("_chars"))
+    runs = F.transform("_chars", lambda c, i: F.array(
+        c, F.get("_chars", i + 1), F.get("_chars", i + 2)))
+    grams = F.flatten(F.transform(runs, lambda r: F.array(F.concat(r[0], r[1]), F.concat(r[0], r[1], r[2]))))
+    return chars.select(key, F.explode(F.array_compact(grams)).alias("term"))
+
+
+def term_counts(df: DataFrame, key: str, text: str, terms: Callable[[DataFrame, str], DataFrame] = word_terms) -> DataFrame:
+    """(key, term, tf) for the terms of a text column; a NULL text has none."""
+    texts = df.select(key, F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    return terms(texts, key).groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def idf_table(doc_tf: DataFrame, n_docs: Column) -> DataFrame:
@@ -90,9 +110,9 @@ def l2_normalized(weights: DataFrame, key: str) -> DataFrame:
             .select(key, "term", (F.col("raw") / F.col("_norm")).alias("weight")))
 
 
-def tfidf_index(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def tfidf_index(docs: DataFrame, terms: Callable[[DataFrame, str], DataFrame] = word_terms) -> tuple[DataFrame, DataFrame]:
     """(index (id, term, weight), idf (term, idf)) of the documents."""
-    tf = term_counts(docs, "id", "content")
+    tf = term_counts(docs, "id", "content", terms)
     idf = idf_table(tf, docs.agg(F.count(F.lit(1))).scalar())
     raw = tf.join(idf, "term").select("id", "term", (F.col("tf") * F.col("idf")).alias("raw"))
     return l2_normalized(raw, "id"), idf
@@ -121,28 +141,50 @@ def excerpt(cleaned: Column, question: Column, length: int = 150) -> Column:
     return F.regexp_replace(F.substring(cleaned, start0 + 1, length), EDGE_WHITE, "")
 
 
-def search(docs: DataFrame, questions: DataFrame, top_k: int = 3) -> DataFrame:
-    index, idf = tfidf_index(docs)
-    q_tf = term_counts(questions, "question_id", "text")
+def ranked(docs: DataFrame, questions: DataFrame, top_k: int = 3, terms: Callable[[DataFrame, str], DataFrame] = word_terms,
+           digits: int = 12) -> DataFrame:
+    """(question_id, id, rank, score): the ``top_k`` documents of each question by cosine, then by source and id.
+
+    Scores are rounded to ``digits`` places before they are compared, so that the order in which terms are added
+    up makes no difference.
+    """
+    index, idf = tfidf_index(docs, terms)
+    index = materialize(index, "text-index")
+    q_tf = term_counts(questions, "question_id", "text", terms)
     q_raw = q_tf.join(idf, "term").select("question_id", "term", (F.col("tf") * F.col("idf")).alias("raw"))
-    q_w = l2_normalized(q_raw, "question_id").withColumnRenamed("weight", "qw")
-    matched = (q_w.join(index, "term")
-               .groupBy("question_id", "id").agg(F.sum(F.col("qw") * F.col("weight")).alias("score")))
+    q_w = materialize(l2_normalized(q_raw, "question_id").select(F.col("question_id").alias("query"), "term", F.col("weight").alias("qw")), "questions")
+    matched = best_matches(index.withColumnRenamed("id", "doc"), q_w, top_k).select(
+        F.col("query").alias("question_id"), F.col("doc").alias("id"), F.round("score", digits).alias("score"))
     # Zero-score filler: the first top_k documents by source, as a constant array.
-    first_ids = (docs.orderBy("source").limit(top_k)
-                 .agg(F.collect_list("id")).scalar())
+    first_ids = docs.orderBy("source", "id").limit(top_k).agg(F.collect_list("id")).scalar()
     filler = questions.select("question_id", F.explode(first_ids).alias("id"), F.lit(0.0).alias("score"))
     cand = (matched.unionByName(filler).groupBy("question_id", "id").agg(F.max("score").alias("score"))
             .join(docs.select("id", "source"), "id"))
-    top = last_n_per_key(cand, "question_id", [F.desc("score"), F.asc("source")], top_k, "rank")
+    return last_n_per_key(cand, "question_id", [F.desc("score"), F.asc("source"), F.asc("id")], top_k, "rank").select(
+        "question_id", "id", F.col("rank").cast("int").alias("rank"), "source", "score")
+
+
+def search(docs: DataFrame, questions: DataFrame, top_k: int = 3) -> DataFrame:
+    """The ``top_k`` documents of each question by words and word pairs, with titles and excerpts."""
     loaded = docs.select("id", excerpt_text(F.col("content")).alias("_clean"),
                          doc_title(F.col("content"), F.col("title"), F.col("source")).alias("title"))
-    return (top.join(loaded, "id").join(questions.select("question_id", "text"), "question_id")
-            .select("question_id", F.col("rank").cast("int"), "source", "title",
-                    F.round("score", 4).alias("score"),
+    return (ranked(docs, questions, top_k).join(loaded, "id").join(questions.select("question_id", "text"), "question_id")
+            .select("question_id", "rank", "source", "title", F.round("score", 4).alias("score"),
                     excerpt(F.col("_clean"), F.col("text")).alias("excerpt")))
 
 
+def search_characters(docs: DataFrame, questions: DataFrame, top_k: int = 3) -> DataFrame:
+    """The ``top_k`` documents of each question by neighbouring characters; scores equal in 4 places are ties."""
+    titles = docs.select("id", doc_title(F.col("content"), F.col("title"), F.col("source")).alias("title"))
+    return ranked(docs, questions, top_k, character_terms, 4).join(titles, "id").select("question_id", "rank", "source", "title", "score")
+
+
+def knowledge_search_characters(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored question answered with three documents that share its characters, for text without spaces."""
+    t = Tables(spark, root)
+    return search_characters(t.knowledge_docs, t.questions)
+
+
 def knowledge_search_topk(spark: SparkSession, root: str) -> DataFrame:
     """Every stored question answered with its three most similar documents."""
     t = Tables(spark, root)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from croplake.operators.diff import diff_all_fields, missing_keys, table_diff
+from croplake.operators.diff import changed_groups, diff_all_fields, group_sums, missing_keys, table_diff
 
 
 def test_table_diff_issues(spark):
@@ -24,3 +24,21 @@ def test_diff_all_fields_and_subset(spark):
                    (1, "missing_field", "only_right"), (2, "missing_field", "only_right")}
     assert [r[0] for r in missing_keys(right, left, "k").collect()] == [3]
     assert missing_keys(left, right, "k").count() == 0
+
+
+def test_equal_groups_are_not_matched(spark):
+    """Of 20,000 rows with three changes only the rows that share a group with a change are compared."""
+    left = spark.range(20_000).selectExpr("id AS k", "id * 0.5D AS v", "if(id % 5 = 0, NULL, string(id)) AS s")
+    right = left.where("k <> 7").selectExpr("k", "if(k = 500, v + 1, v) AS v", "if(k = 15000, 'new', s) AS s").repartition(3)
+    groups = changed_groups(*(group_sums(t, "k", ["v", "s"]) for t in (left, right)))
+    assert groups.count() == 3
+    found = table_diff(left, right, "k", ["v"], ["s"])
+    assert {(r.k, r.issue, r.field) for r in found.collect()} == {
+        (7, "missing_right", None), (500, "mismatch", "v"), (15000, "mismatch", "s"), (None, "row_count", None)}
+    assert table_diff(left, left, "k", ["v"], ["s"]).count() == 0
+
+
+def test_repeated_and_null_keys(spark):
+    left = spark.createDataFrame([(1, 1.0), (1, 1.0), (None, 2.0)], "k long, v double")
+    right = spark.createDataFrame([(1, 1.0), (None, 2.0)], "k long, v double")
+    assert {(r.k, r.issue) for r in table_diff(left, right, "k", ["v"]).collect()} == {(None, "row_count")}

@@ -9,6 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
+from croplake.operators.best_matches import best_matches, candidate_pairs
 from croplake.plans import knowledge
 
 
@@ -107,3 +108,44 @@ def test_excerpt_rule_on_made_up_rows(spark):
     p = cleaned.find("稻瘟病")
     assert out[1] == cleaned[max(0, p - 30): max(0, p - 30) + 150].strip()
     assert out[2] == re.sub(r"\s+", " ", rows[1][1].replace("#", ""))[:150].strip()
+
+
+def _characters(text):
+    words = re.findall(r"[^\W]+", (text or "").lower())
+    return [w[i:i + n] for w in words for n in (2, 3) for i in range(len(w) - n + 1)]
+
+
+def test_character_search_matches_brute_force(spark, sf, monkeypatch):
+    monkeypatch.setitem(globals(), "_terms", _characters)
+    docs = _docs(sf)
+    index, idf = _index(docs)
+    source, got = {d[0]: d[1] for d in docs}, {}
+    for r in knowledge.knowledge_search_characters(spark, sf).collect():
+        got.setdefault(r["question_id"], []).append((r["rank"], r["source"], r["score"]))
+    for qid, text in _questions(sf):
+        raw = {t: c * idf[t] for t, c in Counter(_characters(text)).items() if t in idf}
+        norm = math.sqrt(sum(v * v for v in raw.values())) or 1.0
+        scores = [(-round(sum(w / norm * index[i].get(t, 0.0) for t, w in raw.items()), 4), source[i]) for i in index]
+        assert sorted(got[qid]) == [(k, s, pytest.approx(-v, abs=1.1e-4)) for k, (v, s) in enumerate(sorted(scores)[:3], 1)]
+
+
+def test_short_question_finds_its_words(spark):
+    # Made-up documents and question for the test.
+    docs = spark.createDataFrame([(1, "a.md", None, "玉米田要及时排水"), (2, "b.md", None, "番茄晚疫病防治要点如下"), (3, "c.md", None, "水稻育秧")],
+                                 "id long, source string, title string, content string")
+    questions = spark.createDataFrame([(1, "晚疫病怎么防治？")], "question_id long, text string")
+    assert knowledge.search_characters(docs, questions).where("rank = 1").first().source == "b.md"
+
+
+def test_common_terms_bring_no_candidates(spark):
+    """Every document has the common term; only those with a rare one are scored, and the best stay the same."""
+    index = spark.range(5000).selectExpr("id AS doc", "'common' AS term", "0.1 + (id % 7) * 0.01 AS weight").unionAll(
+        spark.range(40).selectExpr("id * 100 AS doc", "'rare' AS term", "0.5 + id * 0.01 AS weight"))
+    queries = spark.range(50).selectExpr("id AS query", "explode(array('common', 'rare')) AS term").selectExpr(
+        "query", "term", "if(term = 'rare', 0.9, 0.3) AS qw")
+    assert candidate_pairs(index, queries, 3).count() == 50 * 40
+    full = queries.join(index, "term").groupBy("query", "doc").agg({"*": "count"}).count()
+    assert full == 50 * 5000
+    best = best_matches(index, queries, 3).where("query = 7").orderBy("score", ascending=False).limit(3).collect()
+    expected = sorted(range(0, 4000, 100), key=lambda d: -(0.9 * (0.5 + d / 100 * 0.01) + 0.3 * (0.1 + d % 7 * 0.01)))[:3]
+    assert [r.doc for r in best] == expected
