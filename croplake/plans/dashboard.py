@@ -224,13 +224,27 @@ def farm_risk_history_14(spark: SparkSession, root: str) -> DataFrame:
                        "prediction_date", "risk_score", "risk_level")
 
 
-def farm_filter(farms: DataFrame, town: str | None = None, crop: str | None = None,
-                risk_level: str | None = None) -> DataFrame:
+def chosen_farms(farms: DataFrame, town: str | None = None, crop: str | None = None,
+                 risk_level: str | None = None) -> DataFrame:
+    """The farms with the given town, crop and risk level; what isn't given doesn't matter."""
     cond = F.lit(True)
     for col, value in (("town", town), ("crop", crop), ("risk_level", risk_level)):
         if value is not None:
             cond = cond & (F.col(col) == value)
-    return (farms.filter(cond)
+    return farms.filter(cond)
+
+
+def farm_map_extent(spark: SparkSession, root: str, town: str | None = None, crop: str | None = None,
+                    risk_level: str | None = None) -> DataFrame:
+    """One row: how many farms are shown on the map, and the smallest box around their marker points."""
+    ends = [f(c).alias(f"{name}_{c}") for c in ("lat", "lng") for name, f in (("min", F.min), ("max", F.max))]
+    box = chosen_farms(Tables(spark, root).farms, town, crop, risk_level).agg(F.count(F.lit(1)).alias("farm_count"), *ends)
+    return box.withColumns({f"center_{c}": (F.col(f"min_{c}") + F.col(f"max_{c}")) / 2 for c in ("lat", "lng")})
+
+
+def farm_filter(farms: DataFrame, town: str | None = None, crop: str | None = None,
+                risk_level: str | None = None) -> DataFrame:
+    return (chosen_farms(farms, town, crop, risk_level)
             .orderBy(F.desc("current_risk_score"), "farm_id")
             .select("farm_id", "name", "town", "crop", "area_mu", "current_risk_score", "risk_level"))
 

@@ -100,6 +100,12 @@ KNOWLEDGE_DOCS = ddl(
 
 QUESTIONS = ddl("question_id bigint, asked_at timestamp, text string")
 
+PATCH_REQUESTS = ddl(
+    "request_id bigint, requested_at timestamp, action string, target string, alert_id bigint, task_id bigint,"
+    " farm_id bigint, title string, risk_level string, trigger_reason string, owner string, suggestion string,"
+    " priority string, assignee string, due_date date, description string, status string, record string"
+)
+
 TABLES: dict[str, T.StructType] = {
     "sensor_raw": SENSOR_RAW,
     "weather_raw": WEATHER_RAW,
@@ -114,6 +120,7 @@ TABLES: dict[str, T.StructType] = {
     "import_lines": IMPORT_LINES,
     "knowledge_docs": KNOWLEDGE_DOCS,
     "questions": QUESTIONS,
+    "patch_requests": PATCH_REQUESTS,
 }
 
 RAW_TABLES = ("sensor_raw", "weather_raw", "scout_raw", "yield_plot_raw")

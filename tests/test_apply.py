@@ -93,3 +93,30 @@ def test_scores_of_other_runs_keep_their_ids(spark, data_dir, scratch):
     stored = spark.read.parquet(f"{scratch}/risk_predictions_scored")
     assert stored.count() == stored.select("id").distinct().count() == 3 * farms
     assert stored.join(spark.read.parquet(f"{root}/risk_predictions.parquet"), "id").count() == 0
+
+
+def test_alert_tasks_after_a_stop(spark, data_dir, scratch, monkeypatch):
+    """A run that stops before the alerts are written doubles no task."""
+    root = f"{data_dir}/sf0.001"
+    with monkeypatch.context() as m:
+        m.setattr(apply, "replace_table", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            apply.run_alert_tasks(spark, root, scratch, "2025-10-01", "2025-10-01 08:00:00")
+    made = apply.run_alert_tasks(spark, root, scratch, "2025-10-01", "2025-10-01 09:00:00")
+    pending = spark.read.parquet(f"{root}/alerts.parquet").filter(F.col("status") == "待处理").count()
+    assert made.count() == pending == apply.appended_rows(spark, scratch, "inspection_tasks").count()
+
+
+def test_sensor_uploads_add_up(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    for upload in ("a", "b", "b"):
+        counts = {r.outcome: r.rows for r in apply.run_sensor_append(spark, root, scratch, upload).collect()}
+    assert spark.read.parquet(f"{scratch}/sensor_records").count() == 2 * counts["inserted"]
+
+
+def test_map_extent(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    farms = spark.read.parquet(f"{root}/farms.parquet").collect()
+    r = dashboard.farm_map_extent(spark, root).first()
+    assert (r.farm_count, r.min_lat, r.max_lng) == (len(farms), min(f.lat for f in farms), max(f.lng for f in farms))
+    assert tuple(dashboard.farm_map_extent(spark, root, town="nowhere").first()) == (0, *[None] * 6)
