@@ -79,18 +79,18 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
 
 
 def store_by_key(df: DataFrame, key: str, buckets: int, label: str = "", table: str | None = None) -> str:
-    """Write ``df`` below the shared folder as a table in ``buckets`` parts by ``key``; returns the table's name.
+    """Write ``df`` to the warehouse as a table in ``buckets`` parts by ``key``; returns the table's name.
 
     With ``table``, the rows are added to that one instead. Spark groups such a table by its key, and joins it
-    by the key with another of equally many parts, without a shuffle. The caller drops the table, which
-    leaves its files to be expired with the folder.
+    by the key with another of equally many parts, without a shuffle. The caller drops the table,
+    which removes its files.
     """
     rows = df.repartition(buckets, key).write.bucketBy(buckets, key)
     if table:
         rows.mode("append").saveAsTable(table)
         return table
     name = f"{label.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
-    rows.option("path", new_run_dir(df.sparkSession, f"by-key-{label}")).saveAsTable(name)
+    rows.saveAsTable(name)
     return name
 
 
