@@ -10,13 +10,15 @@ always counted in full, since its parts occur at least as often.
 Phrases are counted by keys of 48 bits, in a table that is stored by key, so that adding up the shards
 takes no shuffle. Which phrases have reached the threshold is sent to the tasks as a Bloom filter of
 fixed size. A shard keeps the filter of its last scan: what that let through has been counted
-there. A last scan reads the texts of the phrases found and counts them by text, so phrases that the
-filter lets through by mistake, or that share a key, change no result.
+there. The last cycle reads the texts of the phrases found and counts them by text, along with the longest
+phrases that became active late. So phrases that the filter lets through by mistake, or that share a
+key, change no result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -141,8 +143,9 @@ def _key_counts(runs: Iterator[Run], now: PhraseFilter, before: PhraseFilter, fi
         yield counted()
 
 
-def _text_counts(run: Run, known: PhraseFilter, langs: pa.Array) -> Iterator[pa.RecordBatch]:
-    """(lang, phrase, n) of the known phrases; without a phrase, the number of all words."""
+def _text_counts(run: Run, known: PhraseFilter, before: PhraseFilter, langs: pa.Array) -> Iterator[pa.RecordBatch]:
+    """(lang, phrase, n) of the known phrases and of those not active in the shard's last scan; without a
+    phrase, the number of all words."""
     names = ["lang", "phrase", "n"]
     lang, n = np.unique(run.lang, return_counts=True)
     yield pa.RecordBatch.from_arrays([langs.take(pa.array(lang)), pa.nulls(len(n), pa.string()), pa.array(n)], names)
@@ -152,8 +155,9 @@ def _text_counts(run: Run, known: PhraseFilter, langs: pa.Array) -> Iterator[pa.
     start = end - length
     spaced = np.full(len(run.letters) + len(length), 32, dtype=np.uint8)
     spaced[np.arange(len(run.letters)) + np.repeat(np.arange(len(length)), length)] = run.letters
-    for words, ((at, key), has) in enumerate(zip(run.grams, [True, *_active(run, known)]), 1):
-        has = has & known.has(key)
+    every = np.full(len(run.start), True)
+    for words, ((at, key), now, counted) in enumerate(zip(run.grams, [every, *_active(run, known)], [every, *_active(run, before)]), 1):
+        has = now & (known.has(key) | ~counted)
         _, first, n = np.unique(key[has], return_index=True, return_counts=True)
         at = at[has][first]
         low, size = start[at], end[at + words - 1] - start[at]
@@ -191,8 +195,15 @@ def _newly_reached(counts: DataFrame, first_step: int, few: bool, min_count: int
     return bits
 
 
-def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, shards: int, filter_bits: int) -> Broadcast:
-    """A filter of all phrases found ``min_count`` times or more in a language; ``docs`` has lang and text."""
+def _shard(docs: DataFrame, shard: int, shards: int) -> DataFrame:
+    return docs.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == shard)
+
+
+def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, shards: int, filter_bits: int) -> tuple[Broadcast, list[Broadcast]]:
+    """The filter of phrases found ``min_count`` times or more in a language, and that of each shard's last scan.
+
+    ``docs`` has lang and text. Phrases of ``max_words`` that were not active in a shard's last scan are still to be counted there.
+    """
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -202,25 +213,20 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, shards: in
             return _key_counts(runs, now.value, before.value, first_scan)
         return run
 
-    def with_reached(known: Broadcast, first_step: int) -> Broadcast:
-        bits = _newly_reached(spark.table(table), first_step, first_step > shards, min_count, filter_bits)
-        return spark.sparkContext.broadcast(PhraseFilter(known.value.bits | bits)) if bits.any() else known
-
     now = spark.sparkContext.broadcast(PhraseFilter(np.zeros(filter_bits // 64, dtype=np.uint64)))
     last, table = [now] * shards, None
     # Words are complete after one cycle, phrases of n words after n cycles at most.
-    for step in range(max_words * shards):
+    for step in range(max(1, max_words - 1) * shards):
         shard = step % shards
         if step < shards or last[shard] is not now:
-            rows = docs.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == shard).mapInArrow(counter(now, last[shard], step < shards), "key long, n long")
+            rows = _shard(docs, shard, shards).mapInArrow(counter(now, last[shard], step < shards), "key long, n long")
             table = store_by_key(rows.withColumn("step", F.lit(step)), "key", buckets, "phrase-keys", table)
             last[shard] = now
-            # The longest phrases are part of no other: they can wait until the end.
-            if step < (max_words - 1) * shards:
-                now = with_reached(now, step)
-    now = with_reached(now, (max_words - 1) * shards)
+            bits = _newly_reached(spark.table(table), step, step > shards, min_count, filter_bits)
+            if bits.any():
+                now = spark.sparkContext.broadcast(PhraseFilter(now.value.bits | bits))
     spark.sql(f"DROP TABLE {table}")
-    return now
+    return now, last
 
 
 def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS,
@@ -229,14 +235,17 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
 
     ``docs`` has lang and text. Rows without a phrase have the number of all words in a language.
     """
-    known = frequent_phrases(docs, min_count, max_words, shards, filter_bits)
+    known, last = frequent_phrases(docs, min_count, max_words, shards, filter_bits)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, langs in _read_runs(batch, max_words):
-                yield from _text_counts(part, known.value, langs)
+    def reader(before: Broadcast):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part, langs in _read_runs(batch, max_words):
+                    yield from _text_counts(part, known.value, before.value, langs)
+        return run
 
-    return docs.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(
+    found = [_shard(docs, i, shards).mapInArrow(reader(before), "lang string, phrase string, n long") for i, before in enumerate(last)]
+    return reduce(DataFrame.unionAll, found).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(
         F.col("phrase").isNull() | (F.col("n") >= min_count)).withColumn("words", F.size(F.split("phrase", " ")))
 
 

@@ -66,7 +66,7 @@ def test_texts_cut_into_runs(monkeypatch):
     everything = collocations.PhraseFilter(np.full(4, -1, np.int64).view(np.uint64))
     found: dict[str, Counter] = {}
     for run, langs in collocations._read_runs(batch, 3):
-        for part in collocations._text_counts(run, everything, langs):
+        for part in collocations._text_counts(run, everything, everything, langs):
             for row in part.to_pylist():
                 found.setdefault(row["lang"], Counter())[row["phrase"]] += row["n"]
     assert all(counts.pop(None) == sum(n for p, n in counts.items() if " " not in p) for counts in found.values())
