@@ -93,6 +93,10 @@ def text_counts(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(map(pa.array, np.concatenate(parts, axis=1).astype(np.int64))), list(COUNTS))
 
 
+# Spark would otherwise count the texts once for a filter and again for the result.
+text_counts = text_counts.asNondeterministic()
+
+
 def with_counts(docs: DataFrame, text: str) -> DataFrame:
     """The columns of ``docs`` but ``text``, and COUNTS. Only the texts leave the JVM."""
     keep = [c for c in docs.columns if c != text]
