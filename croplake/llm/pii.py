@@ -1,10 +1,10 @@
 """Personal data in texts: fixed patterns, and identifiers that share their contexts.
 
 Emails, IP addresses, card numbers and phone numbers have patterns of their own. These
-seeds teach contexts: the word before an identifier. A context that nearly always
-precedes identifiers is trusted, and what else follows it, if it looks like an identifier
-at all, becomes known too and can support further contexts. Contexts and
-identifiers form a graph, scored in a few rounds. All of it is DataFrame code.
+seeds teach contexts: up to two words before an identifier, alone or with the word after it.
+A context is trusted if identifiers stand in nearly all its occurrences in the corpus. What else
+stands there becomes known too, if it looks like an identifier at all, and can support further
+contexts. Contexts and identifiers form a graph, scored in a few rounds. All of it is DataFrame code.
 """
 
 from __future__ import annotations
@@ -26,19 +26,26 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A word with a digit or an at sign.
-CANDIDATE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
-MIN_DIGITS = 5
-
-#: Bits of the filter that picks the texts to join with contextual finds.
+#: A number in groups that starts like a phone number, or any word with a digit or an at sign.
+CANDIDATE = (r"(?<![^\x20\x09-\x0D])(?:[+(0][0-9().+-]*+(?:\x20[(]?[0-9][0-9().-]*+){1,6}+[^\x20\x09-\x0D]*+"
+             r"|[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+)")
+MIN_DIGITS, MAX_DIGITS_IN_GROUPS = 5, 15
+#: Amounts with marked thousands, and dates: no identifiers.
+QUANTITY = (r"^[^0-9A-Za-z]*(?:[0-9]{1,3}(?:[,.][0-9]{3})+(?:[.,][0-9]+)?|[0-9]{4}([-/.])[0-9]{1,2}\1[0-9]{1,2}"
+            r"|[0-9]{1,2}([-/.])[0-9]{1,2}\2[0-9]{4})[^0-9A-Za-z]*$")
+ADDRESS = r"^[^0-9]*[0-9]{1,3}(?:\.[0-9]{1,3}){3}[^0-9]*$"
+
+#: Bits of the filters that pick the texts to join with contextual finds, and the contexts to count.
 MARKS = 1 << 20
 
 ROUNDS = 3
 MIN_SEEDS = 5
 TRUST = 0.9
+#: Of what looks like an identifier in a context, the least share to be known before the rest is believed.
+MIN_KNOWN = 0.5
 OTHER = "id"
 
-_SPAN = "struct<start:int,end:int,value:string,before:string>"
+_SPAN = "struct<start:int,end:int,value:string,contexts:array<bigint>>"
 BLOCK = 250
 
 
@@ -56,24 +63,47 @@ def before_each(values: Column, merge: Callable[[Column, Column], Column]) -> Co
         merged(F.slice(ends, F.lit(1), b)), lambda base: F.transform(block, lambda _, i: merge(base, merged(F.slice(block, F.lit(1), i)))))))))
 
 
+def _word_hashes(text: Column) -> Column:
+    """A hash of each word in lower case."""
+    return F.transform(F.array_remove(F.split(F.lower(text), r"[\x20\x09-\x0D]+", -1), ""), lambda w: F.xxhash64(w))
+
+
+def contexts(second: Column, before: Column, after: Column) -> Column:
+    """The contexts of a place, as hashes: one or two words before it, each alone and with the word after it.
+
+    Those with a missing word are NULL, the one of a single word comes first.
+    """
+    def key(number: int, *words: Column) -> Column:
+        whole = words[0].isNotNull()
+        for w in words[1:]:
+            whole &= w.isNotNull()
+        return F.when(whole, F.xxhash64(F.lit(number), *words))
+
+    return F.array(key(0, before), key(1, second, before), key(2, before, after), key(3, second, before, after))
+
+
 def places(text: Column, pattern: str, context: bool = False) -> Column:
-    """Spans (start, end, value, before) of the pattern's matches, in code points.
+    """Spans (start, end, value, contexts) of the pattern's matches, in code points.
 
     Their places follow from the lengths of the matches and of the text between them.
-    before: with ``context``, the last word in front, in lower case.
+    Contexts are given with ``context`` only, and take words between the matches.
     """
     none = F.array().cast(f"array<{_SPAN}>")
 
     def gap(x: Column) -> Column:
-        word = F.lower(F.regexp_extract(F.right(x, F.lit(80)), r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1)) if context else F.lit("")
-        return F.struct(F.length(x).alias("n"), word.alias("before"))
+        if not context:
+            return F.struct(F.length(x).alias("n"))
+        return let(_word_hashes(x), lambda w: F.struct(
+            F.length(x).alias("n"), F.try_element_at(w, F.lit(1)).alias("first"),
+            F.try_element_at(w, F.lit(-1)).alias("last"), F.try_element_at(w, F.lit(-2)).alias("second")))
 
     def spans(found: Column, gaps: Column) -> Column:
         lengths = F.transform(found, lambda value, i: F.get(gaps, i)["n"] + F.length(value))
 
         def span(value: Column, i: Column, before: Column) -> Column:
             return let(F.get(gaps, i), lambda g: let(F.get(before, i) + g["n"], lambda begin: F.struct(
-                begin.alias("start"), (begin + F.length(value)).alias("end"), value.alias("value"), g["before"].alias("before"))))
+                begin.alias("start"), (begin + F.length(value)).alias("end"), value.alias("value"),
+                (contexts(g["second"], g["last"], F.get(gaps, i + 1)["first"]) if context else F.lit(None).cast("array<bigint>")).alias("contexts"))))
 
         return let(let(lengths, lambda n: before_each(n, lambda x, y: x + y)), lambda before: F.transform(found, lambda value, i: span(value, i, before)))
 
@@ -118,40 +148,81 @@ def _span(kind: int):
 
 
 def _identifiers(text: Column) -> Column:
-    """Candidate identifiers with the word before each."""
-    return F.filter(places(text, CANDIDATE, context=True), lambda s: (s["before"] != "") & (
-        F.contains(s["value"], F.lit("@")) | (F.length(F.regexp_replace(s["value"], "[^0-9]", "")) >= MIN_DIGITS)))
+    """Candidate identifiers with their contexts."""
+    def likely(value: Column) -> Column:
+        digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
+        return F.contains(value, F.lit("@")) | F.regexp_like(value, F.lit(ADDRESS)) | (
+            (digits >= MIN_DIGITS) & (~F.contains(value, F.lit(" ")) | (digits <= MAX_DIGITS_IN_GROUPS)) & ~F.regexp_like(value, F.lit(QUANTITY)))
+
+    return F.filter(places(text, CANDIDATE, context=True), lambda s: F.get(s["contexts"], 0).isNotNull() & likely(s["value"]))
 
 
 def scan(docs: DataFrame, doc_id: str | None, text: str) -> DataFrame:
-    """(doc_id, digest, base, candidates) per row; candidates know whether a base span touches them."""
+    """(doc_id, digest, base, candidates) per row.
+
+    Candidates end before closing punctuation. They know whether a base span touches them (seed), whether they have
+    an at sign (mail) and whether they are several words (grouped).
+    """
     found = docs.select((F.col(doc_id) if doc_id else F.lit(None)).alias("doc_id"), F.md5(text).alias("digest"), F.coalesce(text, F.lit("")).alias("text"))
     found = materialize(found.select("doc_id", "digest", base_spans(F.col("text")).alias("base"),
                                      _identifiers(F.col("text")).alias("found")), "personal-data")
-    return found.select("doc_id", "digest", "base", F.transform("found", lambda c: F.struct(
-        c["start"].alias("start"), c["end"].alias("end"), F.xxhash64(c["value"]).alias("value"), c["before"].alias("before"),
-        F.exists("base", lambda b: (b["start"] < c["end"]) & (b["end"] > c["start"])).alias("seed"))).alias("candidates"))
+
+    def candidate(c: Column) -> Column:
+        return let(F.regexp_replace(c["value"], r"[.,;:!?)\]}'\">]+$", ""), lambda value: F.struct(
+            c["start"].alias("start"), (c["start"] + F.length(value)).alias("end"), F.xxhash64(value).alias("value"), c["contexts"].alias("contexts"),
+            F.contains(value, F.lit("@")).alias("mail"), F.contains(value, F.lit(" ")).alias("grouped"),
+            F.exists("base", lambda b: (b["start"] < c["end"]) & (b["end"] > c["start"])).alias("seed")))
+
+    return found.select("doc_id", "digest", "base", F.transform("found", candidate).alias("candidates"))
+
+
+def count_contexts(docs: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
+    """(context, total): how often each of the ``wanted`` contexts occurs in the texts, whatever stands in it.
+
+    Contexts are picked by a filter of fixed size before they are counted, so most words are never shuffled.
+    """
+    words = docs.select(_word_hashes(F.col(text)).alias("w")).select(F.inline(F.arrays_zip(
+        F.col("w"), F.concat(F.array(F.lit(None).cast("bigint")), "w"), F.slice("w", F.lit(3), F.size("w")))).alias("before", "second", "after"))
+    every = words.where("before IS NOT NULL").select(F.explode(contexts(F.col("second"), F.col("before"), F.col("after"))).alias("context"))
+    return every.where(F.col("context").isNotNull() & _marks(wanted, "context")).groupBy("context").agg(
+        F.count(F.lit(1)).alias("total")).join(wanted, "context", "left_semi")
 
 
-def discover(scanned: DataFrame) -> DataFrame:
-    """(digest, more): spans of identifiers known only by their contexts.
+def discover(scanned: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """(digest, more): spans of identifiers known only by their contexts. ``docs`` are the rows that were scanned.
 
-    Scores run from 0 to 1. A seed has 1. A context has the mean score of its
-    identifiers, if MIN_SEEDS different ones have reached TRUST, and any other has
-    the score of its best context. Each round spreads scores one step further.
+    Scores run from 0 to 1; from TRUST on, something is known. A seed has 1, any other candidate the score of its best
+    trusted context. A context's score is the sum of its known identifiers' scores over their number plus that of
+    plain words in their place; other candidates count neither way, but may not outnumber the known ones (MIN_KNOWN). It
+    takes MIN_SEEDS different known identifiers. Each round spreads scores one step further. A context of a single word
+    says less, so one learnt from mail addresses finds only such, and one learnt from numbers only numbers.
     """
-    places_ = scanned.where(F.size("candidates") > 0).dropDuplicates(["digest"]).select(
-        "digest", F.explode("candidates").alias("c")).select("digest", "c.*")
+    places_ = scanned.where(F.size("candidates") > 0).groupBy("digest").agg(
+        F.first("candidates").alias("candidates"), F.count(F.lit(1)).alias("copies")).select(
+        "digest", "copies", F.explode("candidates").alias("c")).select("digest", "copies", "c.*")
     places_ = materialize(places_, "identifiers")
-    links = materialize(places_.groupBy("before", "value").agg(F.max("seed").alias("seed")), "identifier-contexts")
+    links = places_.select("value", "seed", "mail", "grouped", "copies", F.posexplode("contexts").alias("kind", "context")).where(
+        "context IS NOT NULL").withColumn("form", F.when(F.col("kind") == 0, F.col("mail").cast("int") + 1).otherwise(0))
+    links = materialize(links.groupBy("context", "form", "value").agg(
+        F.max("seed").alias("seed"), F.sum("copies").alias("n"),
+        # The word after a number in groups isn't the one after its first group, where contexts are counted.
+        F.sum(F.when(~F.col("grouped") | (F.col("kind") < 2), F.col("copies")).otherwise(0)).alias("n_words")), "identifier-contexts")
+    wanted = materialize(links.groupBy("context", "form").agg(F.count(F.lit(1)).alias("values")).where(
+        F.col("values") >= MIN_SEEDS).select("context").distinct(), "contexts")
+    plain = materialize(count_contexts(docs, text, wanted).join(
+        links.groupBy("context").agg(F.sum("n_words").alias("taken")), "context").select(
+        "context", F.greatest(F.col("total") - F.col("taken"), F.lit(0)).alias("plain")), "context-counts")
     known = links.groupBy("value").agg(F.max(F.col("seed").cast("double")).alias("score"))
+    sure = F.col("score") >= TRUST
     for _ in range(ROUNDS):
-        contexts = links.join(known, "value").groupBy("before").agg(
-            F.avg("score").alias("trust"), F.count_if(F.col("score") >= TRUST).alias("n")).where(
-            (F.col("n") >= MIN_SEEDS) & (F.col("trust") >= TRUST))
-        known = materialize(links.join(contexts, "before", "left").groupBy("value").agg(F.greatest(
+        trusted = links.join(known, "value").groupBy("context", "form").agg(
+            F.sum(F.when(sure, F.col("score") * F.col("n"))).alias("score"), F.sum(F.when(sure, F.col("n"))).alias("n_known"),
+            F.count_if(sure).alias("values"), F.sum("n").alias("n")).join(plain, "context").where(
+            (F.col("values") >= MIN_SEEDS) & (F.col("n_known") >= MIN_KNOWN * F.col("n"))).select(
+            "context", "form", (F.col("score") / (F.col("n_known") + F.col("plain"))).alias("trust")).where(F.col("trust") >= TRUST)
+        known = materialize(links.join(trusted, ["context", "form"], "left").groupBy("value").agg(F.greatest(
             F.max(F.col("seed").cast("double")), F.coalesce(F.max("trust"), F.lit(0.0))).alias("score")), "identifier-scores")
-    new = known.where(F.col("score") >= TRUST).select("value")
+    new = known.where(sure).select("value")
     return places_.where("NOT seed").join(new, "value", "left_semi").groupBy("digest").agg(F.collect_set(F.struct(
         "start", F.lit(len(KINDS)).alias("kind"), "end")).alias("more"))
 
@@ -164,7 +235,7 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     repeated results. Other columns are ignored.
     """
     scanned = scan(docs, doc_id, text)
-    more = materialize(discover(scanned), "contextual-identifiers")
+    more = materialize(discover(scanned, docs, text), "contextual-identifiers")
     return scanned.join(more, "digest", "left").select("doc_id", "base", F.array_sort(
         F.concat("base", F.coalesce("more", F.array().cast(_BASE)))).alias("spans"))
 
@@ -175,14 +246,14 @@ def span_list(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
-def _marks(digests: DataFrame) -> Column:
-    """A condition on the column ``digest`` that holds for all of ``digests``, and for few others while these are few.
+def _marks(rows: DataFrame, key: str) -> Column:
+    """A condition on the column ``key`` that holds for all its values in ``rows``, and for few others while these are few.
 
     One bit of MARKS is set for each.
     """
-    place = F.pmod(F.xxhash64("digest"), F.lit(MARKS)).cast("int")
-    set_ = digests.groupBy(F.shiftright(place, 6).cast("long").alias("id")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)))).alias("bits"))
-    cells = digests.sparkSession.range(MARKS // 64).join(set_, "id", "left").agg(
+    place = F.pmod(F.xxhash64(key), F.lit(MARKS)).cast("int")
+    set_ = rows.groupBy(F.shiftright(place, 6).cast("long").alias("id")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)))).alias("bits"))
+    cells = rows.sparkSession.range(MARKS // 64).join(set_, "id", "left").agg(
         F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")))).alias("cells"))
     bits = cells.select(F.col("cells.bits")).scalar()
     return F.getbit(F.get(bits, F.shiftright(place, 6)), place.bitwiseAND(F.lit(63))) == 1
@@ -209,9 +280,9 @@ def without_personal_data(docs: DataFrame, text: str = "text", n_chars: str | No
 
     Fixed patterns are replaced where the text is. Only texts that may have contextual finds meet these in a join.
     """
-    more = materialize(discover(scan(docs, None, text)), "contextual-identifiers")
+    more = materialize(discover(scan(docs, None, text), docs, text), "contextual-identifiers")
     rows = docs.select(F.struct("*").alias("_row"), F.md5(text).alias("digest"))
-    marked = F.coalesce(_marks(more), F.lit(False))
+    marked = F.coalesce(_marks(more, "digest"), F.lit(False))
     old, none = F.col(f"_row.`{text}`"), F.array().cast(_BASE)
 
     def changed(part: DataFrame, found: Column) -> DataFrame:

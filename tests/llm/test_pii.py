@@ -61,6 +61,42 @@ def test_contexts_lead_to_unseen_identifiers(spark):
     assert pii.personal_data(docs.limit(0)).count() == 0
 
 
+def found_spans(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.s for r in pii.personal_data(docs).select("doc_id", pii.span_list("spans").alias("s")).orderBy("doc_id").collect()]
+
+
+def test_local_numbers_after_a_known_context(spark):
+    texts = [f"office {'abcdefgh'[i]} phone: +49 30 12345{i}{i}0 today" for i in range(8)] + ["desk phone: 555-01420, ask", "lab phone: 030 1234567 or mail"]
+    assert found_spans(spark, texts)[8:] == ["id:12:21", "id:11:22"]
+
+
+def test_common_words_and_amounts_are_no_identifiers(spark):
+    mails = [f"ask the user{i}@mail.example.com first" for i in range(12)]
+    assert found_spans(spark, mails + ["the 10,000 tonnes", "take the 7654321 things", "on the 2024-10-05 bus"])[12:] == ["", "", ""]
+    # "for" stands before plain words more often than before addresses.
+    mails = [f"{'abcdefghijkl'[i]} for user{i}@mail.example.com {'abcdefghijkl'[i]}" for i in range(12)]
+    assert found_spans(spark, mails + ["for jane@localhost now", "for us and for them"])[12] == ""
+    assert found_spans(spark, mails + ["for jane@localhost now"])[12] == "id:4:18"
+
+
+def test_contexts_are_counted_like_a_plain_loop(spark):
+    rng = random.Random(3)
+    texts = [None, "", " "] + [" ".join(rng.choices(["A", "b", "c.", "d", "é"], k=rng.randrange(1, 12))) for _ in range(200)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    wanted = spark.createDataFrame([("b", None, None), ("a", "b", None), ("b", None, "d"), ("c.", "é", "a"), ("x", None, None)], "w1 string, w2 string, after string")
+    # w2 is the word next to the place if there are two.
+    last, second = F.coalesce("w2", "w1"), F.when(F.col("w2").isNotNull(), F.col("w1"))
+    hashed = [F.when(c.isNotNull(), F.xxhash64(c)) for c in (second, last, F.col("after"))]
+    keys = wanted.withColumn("context", F.element_at(F.filter(pii.contexts(*hashed), lambda c: c.isNotNull()), -1))
+    found = {tuple(r)[:3]: r.total for r in keys.join(pii.count_contexts(docs, "text", keys.select("context")), "context").select("w1", "w2", "after", "total").collect()}
+    words = [(t or "").lower().split() for t in texts]
+    for w1, w2, after in [tuple(r) for r in wanted.collect()]:
+        before = [w for w in (w1, w2) if w]
+        n = sum(w[i:i + len(before)] == before and (after is None or w[i + len(before) + 1:i + len(before) + 2] == [after]) for w in words for i in range(len(w)))
+        assert found.get((w1, w2, after), 0) == n
+
+
 def test_many_numbers_in_one_text(spark):
     """A text with a hundred thousand numbers takes seconds."""
     text = " ".join(map(str, range(100_000))) + " ann@mail.example.com"
