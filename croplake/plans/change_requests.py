@@ -123,3 +123,16 @@ def run_change_requests(spark: SparkSession, root: str, out: str, run_ts: str |
 def change_requests_run(spark: SparkSession, root: str) -> DataFrame:
     """All stored change requests worked off into a new shared folder, and what became of each."""
     return run_change_requests(spark, root, new_run_dir(spark, "change-requests"))
+
+
+def records_patched(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts and tasks that stored requests changed, with the fields that they have after all changes."""
+    return change_requests_run(spark, root).where("outcome = 'patched'").drop("outcome")
+
+
+def records_created(spark: SparkSession, root: str) -> DataFrame:
+    """What became of each stored request for a new alert or task: the record created, or why it was refused."""
+    out = new_run_dir(spark, "change-requests")
+    found = run_change_requests(spark, root, out)
+    refused = spark.read.parquet(f"{out}/change_requests_refused").where("action = 'create'").select("request_id", "reason")
+    return found.where("outcome <> 'patched'").join(refused, "request_id", "left").where("outcome = 'created' OR reason IS NOT NULL")

@@ -6,12 +6,13 @@ Upload lines are validated with column expressions (no per-line Python);
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from croplake import params
 from croplake.functions.columns import plain_decimal, strict_time
 from croplake.operators.latest import last_n_per_key
+from croplake.operators.numbering import numbered
 from croplake.sources.tables import Tables
 
 # Fields an updated farm gets reset to (its polygon, soil, irrigation, score, level).
@@ -49,16 +50,14 @@ def upsert_rows(lines: DataFrame, farms: DataFrame) -> DataFrame:
     existing = farms.groupBy(F.col("name").alias("_name")).agg(F.min("farm_id").alias("_fid"))
     j = last.join(existing, F.col("name") == F.col("_name"), "left")
     next_id = farms.agg(F.max("farm_id")).scalar()
-    # New ids follow the current maximum in name order: one upload's new names
-    # are numbered by a window over those names only.
-    new_rank = F.row_number().over(Window.partitionBy(F.col("_fid").isNull()).orderBy("name"))
-    farm_id = F.when(F.col("_fid").isNotNull(), F.col("_fid")) \
-        .otherwise(F.coalesce(next_id, F.lit(0)) + new_rank)
+    # New ids follow the current maximum in name order.
+    new = numbered(j.where("_fid IS NULL"), ["name"], "farm_id", F.coalesce(next_id, F.lit(0)))
+    j = j.where("_fid IS NOT NULL").withColumn("farm_id", F.col("_fid")).unionByName(new)
     owner = F.when(F.coalesce(F.col("_v.owner"), F.lit("")) == "", F.lit(params.IMPORT_DEFAULT_OWNER)) \
         .otherwise(F.col("_v.owner"))
     return j.select(
         "name", F.when(F.col("_fid").isNotNull(), F.lit("updated")).otherwise(F.lit("inserted")).alias("outcome"),
-        farm_id.cast("bigint").alias("farm_id"),
+        F.col("farm_id").cast("bigint").alias("farm_id"),
         F.col("_v.town").alias("town"), F.col("_v.crop").alias("crop"),
         F.col("_v.area_mu_num").alias("area_mu"), F.col("_v.lat_num").alias("lat"),
         F.col("_v.lng_num").alias("lng"), owner.alias("owner"),

@@ -210,34 +210,3 @@ def alert_keyword_search(spark: SparkSession, root: str, q: str | None = None,
     """Alerts matching a keyword in title, reason, farm name or town."""
     t = Tables(spark, root)
     return search_alerts(t.alerts, t.farms, q, status, level)
-
-
-# ------------------------------------------------------------- patches
-
-def apply_patches(base: DataFrame, patches: DataFrame, key: str, run_ts: str) -> DataFrame:
-    """Set only the fields a patch gives (non-NULL), keep the rest, touch updated_at.
-
-    Patches are reduced to one row per key first (the last request by
-    ``requested_at`` wins field by field), then left-joined to the base table.
-    """
-    fields = [c for c in patches.columns if c not in (key, "requested_at")]
-    last = patches.groupBy(key).agg(*[
-        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("requested_at"))).alias(f"_p_{c}")
-        for c in fields])
-    j = base.join(last.withColumn("_touched", F.lit(True)), key, "left")
-    out = j.withColumns({c: F.coalesce(F.col(f"_p_{c}"), F.col(c)) for c in fields if c in base.columns})
-    out = out.withColumn("updated_at", F.when(F.col("_touched"), F.to_timestamp(F.lit(run_ts)))
-                         .otherwise(F.col("updated_at")))
-    return out.select(*base.columns)
-
-
-def checked_requests(requests: DataFrame, farms: DataFrame) -> DataFrame:
-    """Split create requests into accepted and refused by the farm check.
-
-    A request naming no farm, or a farm that does not exist, is refused with a reason.
-    """
-    known = farms.select("farm_id").withColumn("_known", F.lit(True))
-    j = requests.join(known, "farm_id", "left")
-    reason = (F.when(F.col("farm_id").isNull(), F.lit("missing_farm"))
-              .when(F.col("_known").isNull(), F.lit("unknown_farm")))
-    return j.withColumn("refused_reason", reason).drop("_known")

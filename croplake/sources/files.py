@@ -52,14 +52,17 @@ def read_voc_annotations(spark: SparkSession, folder: str, split: str | None = N
                      objects.alias("objects"))
 
 
-def read_class_list(spark: SparkSession, path: str) -> DataFrame:
+def read_class_list(spark: SparkSession, path: str, expected: int | None = None) -> DataFrame:
     """Lines 'N name' of a 1-based class list as (class_id 0-based, name),
-    ordered by N; other lines are skipped. The list is small (one row per class)."""
+    ordered by N; other lines are skipped. The list is small (one row per class).
+    With ``expected``, a list of any other length is refused with a ValueError."""
     lines = spark.read.text(path)
     pattern = r"^\s*(\d+)\s+(.+?)\s*$"
     parsed = lines.select(F.regexp_extract("value", pattern, 1).alias("n"),
                           F.regexp_replace(F.regexp_extract("value", pattern, 2), r"\s+", " ").alias("name"))
     parsed = parsed.filter(F.col("n") != "").withColumn("n", F.col("n").cast("int"))
+    if expected is not None and (found := parsed.count()) != expected:
+        raise ValueError(f"{path} lists {found} classes instead of {expected}")
     return parsed.select((F.row_number().over(Window.orderBy("n")) - 1).cast("int").alias("class_id"), "name")
 
 

@@ -68,3 +68,13 @@ def test_stopped_run_is_repeated(spark, sf, scratch, monkeypatch, stop_at):
     ids = _ids(spark, sf, scratch)
     assert all(len(i) == len(set(i)) for i in ids.values())
     assert sum(map(len, ids.values())) == sum(len(_rows(sf, t.table)) for t in TARGETS.values()) + sum(r.outcome == "created" for r in found)
+
+
+def test_patches_and_creations_by_themselves(spark, sf):
+    expected = slow_run(sf)
+    patched = change_requests.records_patched(spark, sf).select("request_id", "target", "record_id").collect()
+    assert set(map(tuple, patched)) == {(o[0], o[2], o[3]) for o in expected if o[1] == "patched"}
+    creates = {r["request_id"] for r in _rows(sf, "patch_requests") if r["action"] == "create"}
+    created = change_requests.records_created(spark, sf).collect()
+    assert {(r.request_id, r.outcome, r.record_id) for r in created} == {(o[0], o[1], o[3]) for o in expected if o[0] in creates and o[1] != "patched"}
+    assert all((r.reason is None) == (r.outcome == "created") for r in created)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from croplake.plans import vision
 from croplake.sources import files
 
@@ -46,6 +48,9 @@ def test_class_and_split_lists(spark, tmp_path):
     _write(f"{tmp_path}/train.txt", "img1 1\n\n  img2\n")
     classes = [tuple(r) for r in files.read_class_list(spark, f"{tmp_path}/classes.txt").collect()]
     assert sorted(classes) == [(0, "rice borer"), (1, "rice leaf roller")]
+    assert files.read_class_list(spark, f"{tmp_path}/classes.txt", expected=2).count() == 2
+    with pytest.raises(ValueError, match="2 classes instead of 102"):
+        files.read_class_list(spark, f"{tmp_path}/classes.txt", expected=102)
     ids = sorted(r[0] for r in files.read_split_list(spark, f"{tmp_path}/train.txt").collect())
     assert ids == ["img1", "img2"]
 
