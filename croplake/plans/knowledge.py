@@ -240,10 +240,23 @@ def clean_answer(text: Column) -> Column:
 def first_citations(chunks: DataFrame) -> DataFrame:
     """The first passage that each answer cites from each source.
 
-    ``chunks``: answer_id, pos, document_name, similarity. A missing similarity counts as 0.
+    ``chunks``: answer_id, pos, document_name, similarity. A missing similarity counts as 0;
+    passages without a name are one source.
     """
-    named = chunks.select("answer_id", "pos", F.coalesce("document_name", F.lit(UNNAMED_SOURCE)).alias("source"),
+    named = chunks.select("answer_id", "pos", F.coalesce(F.nullif("document_name", F.lit("")), F.lit(UNNAMED_SOURCE)).alias("source"),
                           F.coalesce("similarity", F.lit(0.0)).alias("similarity"))
     firsts = named.groupBy("answer_id", "source").agg(F.min(F.struct("pos", "similarity")).alias("first"))
     return firsts.select("answer_id", "first.pos", "source", F.regexp_replace("source", r"\.[^.]*$", "").alias("title"),
                          F.round(F.least(F.greatest("first.similarity", F.lit(0.0)), F.lit(1.0)), 4).alias("score"))
+
+
+def answer_citation_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Stored answers as plain text, with the first citation of each of their sources.
+
+    An answer without citations has one row without a source. Of rows that share an answer_id the
+    smallest text stays; their citations are taken together.
+    """
+    stored = Tables(spark, root).citation_chunks.where("answer_id IS NOT NULL")
+    cites = first_citations(stored.select("answer_id", F.posexplode("chunks").alias("pos", "c")).select("answer_id", "pos", "c.*"))
+    texts = stored.groupBy("answer_id").agg(clean_answer(F.min("answer")).alias("answer"))
+    return texts.join(cites, "answer_id", "left").select("answer_id", "pos", "source", "title", "score", "answer")

@@ -5,10 +5,11 @@ jobs prepare and summarise their tabular inputs and outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from croplake.plans.reports import advice_for
+from croplake.sources.tables import Tables
 
 ANNOTATION_SCHEMA = ("split string, image_id string, width int, height int,"
                      " objects array<struct<name:string,xmin:double,ymin:double,xmax:double,ymax:double>>")
@@ -16,6 +17,17 @@ BOX_SCHEMA = ("image_id string, class_id int, confidence double, x1 double, y1 d
               " width int, height int")
 
 
+#: Classes of the pest images, numbered from 0.
+PEST_CLASSES = 102
+
+
+def stored_images(spark: SparkSession, root: str) -> DataFrame:
+    """The images table with one row per image; of rows that share an id the smallest stays, rows without one go."""
+    images = Tables(spark, root).images.where("image_id IS NOT NULL")
+    rest = [c for c in images.columns if c != "image_id"]
+    return images.groupBy("image_id").agg(F.min(F.struct(*rest)).alias("_row")).select("image_id", "_row.*")
+
+
 # ---------------------------------------------------------- annotations
 
 def class_index(annotations: DataFrame) -> DataFrame:
@@ -24,9 +36,19 @@ def class_index(annotations: DataFrame) -> DataFrame:
     return names.withColumn("class_id", (F.dense_rank().over(Window.orderBy("name")) - 1).cast("int"))
 
 
+def numbered_classes(annotations: DataFrame, count: int = PEST_CLASSES) -> DataFrame:
+    """Object names that are class numbers -> class ids. ``count`` itself means the last class, from lists
+    that start at 1; other names have no class."""
+    names = annotations.select(F.explode("objects.name").alias("name")).where(F.col("name").isNotNull()).distinct()
+    number = F.trim("name").try_cast("int")
+    return names.select("name", F.when(number == count, count - 1).otherwise(number).alias("class_id")).where(
+        F.col("class_id").between(0, count - 1))
+
+
 def clean_boxes(annotations: DataFrame, classes: DataFrame) -> DataFrame:
     """One row per object: corners clipped to the image, normalised centre/size,
-    ``kept`` false for empty boxes or names without a class id."""
+    ``kept`` false for empty boxes, images without a size or names without a class id.
+    A missing corner counts as 0."""
     objs = annotations.select("split", "image_id", "width", "height",
                               F.posexplode_outer("objects").alias("pos", "o"))
     w, h = F.col("width").cast("double"), F.col("height").cast("double")
@@ -40,16 +62,18 @@ def clean_boxes(annotations: DataFrame, classes: DataFrame) -> DataFrame:
     valid = (F.col("x2") > F.col("x1")) & (F.col("y2") > F.col("y1")) & (F.col("width") > 0) \
         & (F.col("height") > 0) & F.col("class_id").isNotNull()
     return b.select("split", "image_id", "pos", "class_id",
-                    ((F.col("x1") + F.col("x2")) / 2 / F.col("width")).alias("cx"),
-                    ((F.col("y1") + F.col("y2")) / 2 / F.col("height")).alias("cy"),
-                    ((F.col("x2") - F.col("x1")) / F.col("width")).alias("bw"),
-                    ((F.col("y2") - F.col("y1")) / F.col("height")).alias("bh"),
+                    F.try_divide((F.col("x1") + F.col("x2")) / 2, "width").alias("cx"),
+                    F.try_divide((F.col("y1") + F.col("y2")) / 2, "height").alias("cy"),
+                    F.try_divide(F.col("x2") - F.col("x1"), "width").alias("bw"),
+                    F.try_divide(F.col("y2") - F.col("y1"), "height").alias("bh"),
                     F.coalesce(valid, F.lit(False)).alias("kept"))
 
 
-def label_files(annotations: DataFrame) -> DataFrame:
-    """Per image: label lines 'class cx cy w h' (six decimals), boxes kept and skipped."""
-    boxes = clean_boxes(annotations, class_index(annotations))
+def label_files(annotations: DataFrame, classes: DataFrame | None = None) -> DataFrame:
+    """Per image: label lines 'class cx cy w h' (six decimals), boxes kept and skipped.
+
+    Classes are numbered in the order of their names unless ``classes`` gives (name, class_id)."""
+    boxes = clean_boxes(annotations, classes or class_index(annotations))
     line = F.format_string("%d %.6f %.6f %.6f %.6f", "class_id", "cx", "cy", "bw", "bh")
     per_image = boxes.groupBy("split", "image_id").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.when(F.col("kept"), F.struct("pos", line.alias("l"))))),
@@ -65,6 +89,14 @@ def split_counts(labels: DataFrame) -> DataFrame:
                                        F.sum("skipped").alias("skipped"))
 
 
+def annotation_label_export(spark: SparkSession, root: str) -> DataFrame:
+    """Label lines of each annotated image, with the counts of its split."""
+    images = stored_images(spark, root)
+    labels = label_files(images, numbered_classes(images))
+    counts = split_counts(labels).withColumnsRenamed({"boxes": "split_boxes", "skipped": "split_skipped"})
+    return labels.join(counts.withColumnRenamed("split", "_split"), F.col("split").eqNullSafe(F.col("_split"))).drop("_split")
+
+
 # ------------------------------------------------------------ detections
 
 NOTHING_FOUND = "图像中没有发现病虫害"
@@ -75,8 +107,10 @@ def rollup_detections(images: DataFrame, boxes: DataFrame, class_names: DataFram
     """Per image: best box by confidence, its area share, severity (重 >= 0.18,
     中 >= 0.07, else 轻), review flag (confidence < 0.72 or 重), advice; an image
     without boxes gets the fixed nothing-found row."""
-    area = F.greatest(F.lit(0.0), (F.col("x2") - F.col("x1")) * (F.col("y2") - F.col("y1"))) \
-        / F.greatest(F.col("width") * F.col("height"), F.lit(1))
+    size = F.col("width").cast("double") * F.col("height")
+    # Without a size or with swapped corners no share is known, which counts as none.
+    area = F.when((size > 0) & (F.col("x2") > F.col("x1")) & (F.col("y2") > F.col("y1")),
+                  (F.col("x2") - F.col("x1")) * (F.col("y2") - F.col("y1")) / size).otherwise(F.lit(0.0))
     best = (boxes.withColumn("share", area)
             .groupBy("image_id")
             .agg(F.max_by(F.struct("class_id", "confidence", "share"), F.struct("confidence", F.negative("class_id")))
@@ -98,6 +132,16 @@ def rollup_detections(images: DataFrame, boxes: DataFrame, class_names: DataFram
         F.coalesce("detections", F.lit(0).cast("bigint")).alias("detections"))
 
 
+def detections_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The finding of each stored image. Boxes of classes beyond PEST_CLASSES are no detections;
+    without a list of names a class is named by its number."""
+    images = stored_images(spark, root)
+    boxes = images.select("image_id", "width", "height", F.inline("boxes")).where(F.col("class_id").between(0, PEST_CLASSES - 1))
+    boxes = boxes.withColumnsRenamed({"xmin": "x1", "ymin": "y1", "xmax": "x2", "ymax": "y2"})
+    names = spark.range(PEST_CLASSES).select(F.col("id").cast("int").alias("class_id"), F.format_string("害虫类别%d", "id").alias("name"))
+    return rollup_detections(images, boxes, names)
+
+
 # --------------------------------------------------- classifier metrics
 
 def classification_metrics(pairs: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -124,6 +168,12 @@ def classification_metrics(pairs: DataFrame, label: str = "label", prediction: s
     ).select("*", matrix.alias("confusion_matrix"))
 
 
+def disease_classifier_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """How well the leaf-disease classifier does on the labelled images that it has classified."""
+    known = stored_images(spark, root).where("true_label IS NOT NULL AND predicted_label IS NOT NULL")
+    return classification_metrics(known, "true_label", "predicted_label")
+
+
 def class_counts(annotations: DataFrame) -> DataFrame:
     """Kept boxes per split and class (0-based id and name)."""
     classes = class_index(annotations)

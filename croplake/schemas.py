@@ -106,6 +106,18 @@ PATCH_REQUESTS = ddl(
     " priority string, assignee string, due_date date, description string, status string, record string"
 )
 
+def _items(spec: str) -> T.ArrayType:
+    return T.ArrayType(ddl(spec))
+
+
+IMAGES = ddl("image_id string, split string, width int, height int").add(
+    "objects", _items("name string, xmin double, ymin double, xmax double, ymax double")).add(
+    "boxes", _items("class_id int, confidence double, xmin double, ymin double, xmax double, ymax double")).add(
+    "true_label", T.StringType()).add("predicted_label", T.StringType())
+
+CITATION_CHUNKS = ddl("answer_id bigint, question_id bigint, answer string").add(
+    "chunks", _items("document_name string, similarity double"))
+
 TABLES: dict[str, T.StructType] = {
     "sensor_raw": SENSOR_RAW,
     "weather_raw": WEATHER_RAW,
@@ -121,6 +133,8 @@ TABLES: dict[str, T.StructType] = {
     "knowledge_docs": KNOWLEDGE_DOCS,
     "questions": QUESTIONS,
     "patch_requests": PATCH_REQUESTS,
+    "images": IMAGES,
+    "citation_chunks": CITATION_CHUNKS,
 }
 
 RAW_TABLES = ("sensor_raw", "weather_raw", "scout_raw", "yield_plot_raw")
