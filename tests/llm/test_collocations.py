@@ -58,6 +58,16 @@ def test_ranks(spark, shards, filter_bits):
     assert sorted(map(tuple, found)) == slow_ranks(rows, 20)
 
 
+def test_phrases_just_above_the_threshold(spark):
+    """Rare phrases become active while the documents are scanned, and are still counted in all of them."""
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(60)]
+    groups = [" ".join(rng.choices(words, k=3)) for _ in range(400)]
+    rows = [(i, ". ".join(rng.choices(groups, k=12)), "en") for i in range(450)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    assert sorted(map(tuple, collocations.collocations(docs).collect())) == slow_ranks(rows, 2000)
+
+
 def test_texts_cut_into_runs(monkeypatch):
     """Long texts are counted in runs of a few bytes with the same counts."""
     monkeypatch.setattr(collocations, "CHUNK_BYTES", 40)
