@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from croplake.operators import dedup
 
@@ -24,3 +25,11 @@ def test_survivors_without_joining_by_key(spark, monkeypatch, bits):
         assert sorted(map(tuple, found.collect()), key=str) == sorted(((k, min(v), len(v)) for k, v in groups.items()), key=str)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_rows_of_keys(spark):
+    """Keys with a row that meets a condition bring all their rows, keys without one none."""
+    rows = [("a", 1), ("a", 5), ("b", 1), ("c", 5), ("d", 2), ("d", 2), (None, 5), (None, 0)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    found = dedup.rows_of_keys(df, "k", F.col("v") == 5, dedup.repeated_keys(df, "k"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([("a", 1), ("a", 5), ("c", 5), (None, 5), (None, 0)], key=str)
