@@ -41,6 +41,16 @@ def changed_groups(left: DataFrame, right: DataFrame) -> DataFrame:
         ~(F.col("rows").eqNullSafe(F.col("_rows")) & F.col("total").eqNullSafe(F.col("_total")))).select("group")
 
 
+def rows_of_changed_groups(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two tables of the same columns without the groups of rows that both have equally often; best given stored tables."""
+    # A hash leaves out NULLs, so it also takes in which values are NULL.
+    row = F.xxhash64(*left.columns, *[F.col(c).isNull() for c in left.columns])
+    sides = [side.withColumn("_row", row) for side in (left, right)]
+    changed = F.broadcast(materialize(changed_groups(*[group_sums(side, "_row", []) for side in sides]), "changed-groups"))
+    first, second = (side.join(changed, _group("_row") == F.col("group"), "left_semi").drop("_row") for side in sides)
+    return first, second
+
+
 def table_diff(left: DataFrame, right: DataFrame, key: str, numeric: Sequence[str] = (),
                text: Sequence[str] = (), tol: float = 0.02) -> DataFrame:
     """One row per issue: key, issue, field, left_value, right_value. Best given stored tables, as each is read twice."""

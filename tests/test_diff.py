@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from croplake.operators.diff import changed_groups, diff_all_fields, group_sums, missing_keys, table_diff
+from croplake.operators.diff import changed_groups, diff_all_fields, group_sums, missing_keys, rows_of_changed_groups, table_diff
 
 
 def test_table_diff_issues(spark):
@@ -42,3 +42,14 @@ def test_repeated_and_null_keys(spark):
     left = spark.createDataFrame([(1, 1.0), (1, 1.0), (None, 2.0)], "k long, v double")
     right = spark.createDataFrame([(1, 1.0), (None, 2.0)], "k long, v double")
     assert {(r.k, r.issue) for r in table_diff(left, right, "k", ["v"]).collect()} == {(None, "row_count")}
+
+
+def test_equal_groups_are_left_out(spark):
+    """Only rows in groups that differ are left to compare; repeats and the place of a NULL count."""
+    same = [(str(i), None) for i in range(500)]
+    left = spark.createDataFrame([*same, ("a", None), ("b", "b"), ("b", "b")], "x string, y string")
+    right = spark.createDataFrame([*same, (None, "a"), ("b", "b")], "x string, y string")
+    a, b = rows_of_changed_groups(left, right)
+    assert a.count() + b.count() < 20
+    assert [tuple(r) for r in a.exceptAll(b).orderBy("x").collect()] == [("a", None), ("b", "b")]
+    assert [tuple(r) for r in b.exceptAll(a).collect()] == [(None, "a")]
