@@ -33,3 +33,10 @@ def test_rows_of_keys(spark):
     df = spark.createDataFrame(rows, "k string, v long")
     found = dedup.rows_of_keys(df, "k", F.col("v") == 5, dedup.repeated_keys(df, "k"))
     assert sorted(map(tuple, found.collect()), key=str) == sorted([("a", 1), ("a", 5), ("c", 5), (None, 5), (None, 0)], key=str)
+
+
+def test_rows_near(spark):
+    """All rows of the wanted keys come, also without a key, and hardly any others."""
+    df = spark.createDataFrame([(str(i % 1000), i) for i in range(2000)] + [(None, -1)], "k string, v long")
+    found = [r.v for r in dedup.rows_near(df, "k", spark.createDataFrame([("7",), (None,)], "k string")).collect()]
+    assert {7, 1007, -1} <= set(found) and len(found) < 10
