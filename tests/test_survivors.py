@@ -40,3 +40,12 @@ def test_rows_near(spark):
     df = spark.createDataFrame([(str(i % 1000), i) for i in range(2000)] + [(None, -1)], "k string, v long")
     found = [r.v for r in dedup.rows_near(df, "k", spark.createDataFrame([("7",), (None,)], "k string")).collect()]
     assert {7, 1007, -1} <= set(found) and len(found) < 10
+
+
+def test_counted_ids_stay_in_all_shuffle_partitions(spark):
+    """Merged parts would need more memory for their counts than a task has, however few bytes their hashes take."""
+    df = spark.createDataFrame([(str(i % 700),) for i in range(1000)], "k string")
+    found = dedup.repeated_keys(df, "k")
+    assert found.count() > 0
+    counted = found._jdf.queryExecution().executedPlan().toString().split("keys=[_hash")[-1]
+    assert "hashpartitioning(_hash" in counted and "REPARTITION_BY_NUM" in counted
