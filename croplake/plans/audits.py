@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from croplake.functions.columns import EXACT, month_key, strict_time
-from croplake.operators.dedup import non_survivors
+from croplake.operators.dedup import non_survivors, repeated_keys
 from croplake.plans import farm_daily as D
 from croplake.plans.cleaning import CLEANERS, REASON, survivors
 from croplake.plans.dashboard import union_all
@@ -18,8 +18,8 @@ SCORE_TOLERANCE = 0.02
 OUTCOME_DAYS = 14
 
 
-def _farm_days(raw: dict[str, DataFrame]) -> DataFrame:
-    clean = {name: CLEANERS[name].tag(df) for name, df in raw.items()}
+def _farm_days(raw: dict[str, DataFrame], repeated: dict[str, DataFrame]) -> DataFrame:
+    clean = {name: CLEANERS[name].check(survivors(df, name, repeated[name])) for name, df in raw.items()}
     return D.farm_daily(
         D.sensor_daily_from_tagged(clean["sensor_raw"]),
         D.weather_daily_from_dwd(CLEANERS["weather_raw"].finish(clean["weather_raw"])),
@@ -35,7 +35,9 @@ def late_data_impact(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     after = {name: t.raw(name) for name in TIME_COLUMNS}
     before = {name: df.filter(month_key(strict_time(TIME_COLUMNS[name])) == F.col("dt")) for name, df in after.items()}
-    both = union_all([_farm_days(raw).select(*D.SENSOR_DAY_KEY, "risk_score", "risk_level", F.lit(late).alias("_late"))
+    # Ids that don't repeat in all rows don't repeat in a part of them, so both versions share one count of the ids.
+    repeated = {name: materialize(repeated_keys(df, "record_id"), f"repeated-{name}") for name, df in after.items()}
+    both = union_all([_farm_days(raw, repeated).select(*D.SENSOR_DAY_KEY, "risk_score", "risk_level", F.lit(late).alias("_late"))
                       for raw, late in ((before, False), (after, True))])
     sides = []
     for late, name in ((False, "before"), (True, "after")):
