@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrameWriter
 
+from croplake.plans.landing import land_raw
 from croplake.sinks.files import write_parquet
 
 SETTING = "spark.sql.maxConcurrentOutputFileWriters"
@@ -27,3 +28,9 @@ def test_months_are_written_side_by_side(spark, scratch, monkeypatch):
     df = spark.createDataFrame(rows, "v long, dt string").coalesce(1)
     check_open_partitions(spark, monkeypatch, "parquet", lambda: write_parquet(df, f"{scratch}/months", "dt"))
     assert sorted((r.v, r.dt) for r in spark.read.schema("v long, dt string").parquet(f"{scratch}/months").collect()) == rows
+
+
+def test_landing_files_are_written_side_by_side(spark, scratch, monkeypatch):
+    df = spark.createDataFrame([(i, f"2025-{i % 12 + 1:02}", f"T{i % 5}") for i in range(120)], "v long, dt string, town_code string")
+    check_open_partitions(spark, monkeypatch, "csv", lambda: land_raw(df, f"{scratch}/landed"))
+    assert spark.read.option("header", "true").csv(f"{scratch}/landed").count() == 120
