@@ -48,3 +48,32 @@ def test_predictions_sum_to_one_and_single_customers_have_one_table():
     tables = lm.seat(customers, 9, parent, rng)
     assert tables[0] == 1 and tables[1] == 0 and 1 <= tables[2] <= 7 and (tables <= customers).all()
     assert abs(lm.predictions(customers, tables, parent).sum() - 1) < 1e-9
+
+
+@pytest.mark.parametrize("menu", [3, 1 << 18])
+def test_every_word_is_a_context_and_a_dish(spark, scratch, monkeypatch, menu):
+    """Made-up texts without a repeated pair of words: each pair has one table, so scores can be worked out by hand."""
+    monkeypatch.setattr(lm, "MENU", menu)
+    rng = random.Random(9)
+    rows, pairs, i = [], set(), 0
+    while len(rows) < 60:
+        i += 1
+        words = [f"w{rng.randrange(40)}" for _ in range(6)] + [f"last{i}"]
+        new = list(zip([f"first{i}", *words], words))
+        if lm.checksum(i) == 2 or len(set(new)) == len(new) and pairs.isdisjoint(new):
+            rows.append((i, " ".join([f"first{i}", *words])))
+            pairs.update(new if lm.checksum(i) != 2 else [])
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/docs")
+    tokens = {i: [None, *text.split(), None] for i, text in rows}
+    cells = Counter(p for i, t in tokens.items() if lm.checksum(i) != 2 for p in zip(t, t[1:]))
+    assert set(cells.values()) == {1}
+    begun, ended = Counter(u for u, _ in cells), Counter(w for _, w in cells)
+    ones, twos = (sum(n == k for n in ended.values()) for k in (1, 2))
+    discount = min(max(ones / (ones + 2 * twos), 0.1), 0.95)
+
+    def chance(u, w):
+        parent = (ended[w] - discount if w in ended else lm.STRENGTH + discount * len(ended)) / (lm.STRENGTH + len(cells))
+        n = cells[u, w]
+        return (n - lm.DISCOUNT * n + (lm.STRENGTH + lm.DISCOUNT * begun[u]) * parent) / (lm.STRENGTH + begun[u])
+    found = {r.doc_id: r.score for r in lm.score_documents(spark.read.parquet(f"{scratch}/docs")).collect()}
+    assert found == pytest.approx({i: sum(math.log10(chance(*p)) for p in zip(t, t[1:])) for i, t in tokens.items()}, abs=1e-4)
