@@ -61,6 +61,45 @@ def test_every_shared_passage_of_two_texts_is_found(spark, scratch):
     assert len(found) == len(expected)
 
 
+def test_passages_whose_parts_earlier_texts_have(spark, scratch):
+    """Made-up texts: two share a passage, of which two earlier ones have less than MIN_WORDS words each."""
+    rng = random.Random(7)
+    fresh = lambda n: [f"w{rng.randrange(10 ** 9)}" for _ in range(n)]
+    rows, expected = [], set()
+    for k, (size, begin, end) in enumerate([(60, 30, 30), (80, 40, 40), (60, 20, 40), (80, 35, 45), (90, 45, 45)] * 8):
+        part = fresh(size)
+        texts = [fresh(15) + part[:end] + fresh(9), fresh(9) + part[begin:] + fresh(20), fresh(120) + part + fresh(8), fresh(30) + part + fresh(140)]
+        rows += [(4 * k + i, " ".join(words)) for i, words in enumerate(texts)]
+        expected.add((4 * k + 3, 30, 30 + size, 4 * k + 2, 120, 120 + size))
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(f"{scratch}/docs")
+    found = passages.repeated_passages(spark.read.parquet(f"{scratch}/docs")).collect()
+    assert {(r.doc_id, r.begin, r.end, r.other_doc_id, r.other_begin, r.other_end) for r in found} == expected
+
+
+def test_small_corpora_match_a_search_of_all_pairs(spark, scratch):
+    """Made-up texts pieced together from stretches of a few long ones."""
+    rng = random.Random(10)
+    sources = [[f"w{rng.randrange(10 ** 9)}" for _ in range(300)] for _ in range(4)]
+    texts = []
+    for _ in range(150):
+        words = []
+        for source in rng.sample(sources, rng.randrange(1, 5)):
+            at = rng.randrange(250)
+            words += source[at:at + rng.randrange(15, 90)] + [f"w{rng.randrange(10 ** 9)}" for _ in range(rng.randrange(60))]
+        texts.append(words)
+    spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string").coalesce(1).write.parquet(f"{scratch}/docs")
+    known: set[tuple[str, ...]] = set()
+    covered = {(r.doc_id, i) for r in passages.repeated_passages(spark.read.parquet(f"{scratch}/docs")).collect() for i in range(r.begin, r.end)}
+    missed = total = 0
+    for k, words in enumerate(texts):
+        windows = [tuple(words[i:i + passages.MIN_WORDS]) for i in range(len(words) - passages.MIN_WORDS + 1)]
+        for i, window in enumerate(windows):
+            total += window in known
+            missed += window in known and any((k, i + j) not in covered for j in range(passages.GRAM, passages.MIN_WORDS - passages.GRAM))
+        known.update(windows)
+    assert total > 2000 and missed < 0.03 * total  # short ones of which the first text has nearly MIN_WORDS words
+
+
 def test_changed_passages_are_found(spark, scratch):
     """Made-up texts: copies of passages with words replaced, left out or added."""
     rng = random.Random(6)
